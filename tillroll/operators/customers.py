@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.functions.dates import days_between
+from tillroll.functions.dates import days_between, months_between_starts
 from tillroll.operators.fact import FACT_CTES
 from tillroll.sqltext import round_div
 
@@ -215,6 +215,45 @@ def monthly_order_value(fact: DataFrame) -> DataFrame:
         .orderBy("order_year", "order_month"))
 
 
+def customer_scorecard(fact: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """One row per fact customer for a CRM export: name and country, revenue,
+    orders, first and latest order, recency and the three default labels."""
+    summary = with_recency(customer_summary(fact), fact)
+    names = clean_customers.select("customer_id", "company_name",
+                                   F.col("country").alias("customer_country"))
+    return (summary.join(names, "customer_id", "inner")
+            .select("customer_id", "company_name", "customer_country",
+                    _money(F.col("revenue")).alias("total_revenue"),
+                    F.col("orders").alias("order_count"),
+                    "first_order_date", "latest_order_date", "recency_days",
+                    value_label(F.col("revenue")).alias("customer_value"),
+                    frequency_label(F.col("orders")).alias("frequency_of_buyers"),
+                    rfm_label(F.col("recency_days"), F.col("orders"), F.col("revenue"))
+                    .alias("segment"))
+            .orderBy("customer_id"))
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each first-month cohort buying again N calendar months later."""
+    firsts = first_months(fact)
+    sizes = firsts.groupBy("first_year", "first_month").agg(
+        F.count(F.lit(1)).alias("cohort_size"))
+    active = (customer_months(fact).join(firsts, "customer_id")
+              .withColumn("months_since",
+                          months_between_starts(F.col("first_year"), F.col("first_month"),
+                                                F.col("order_year"), F.col("order_month")))
+              .groupBy("first_year", "first_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    return (active.join(sizes, ["first_year", "first_month"])
+            .select(F.col("first_year").alias("cohort_year"),
+                    F.col("first_month").alias("cohort_month"),
+                    F.col("months_since").cast("int").alias("months_since"),
+                    "cohort_size", "active_customers",
+                    (F.col("active_customers") * F.lit(100.0) / F.col("cohort_size"))
+                    .alias("retention_percent"))
+            .orderBy("cohort_year", "cohort_month", "months_since"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 _CUSTOMER_BASE = FACT_CTES + """
 , cust AS (SELECT customer_id, sum(net_revenue) AS revenue,
@@ -299,3 +338,44 @@ SELECT order_year, order_month, count(DISTINCT order_id) AS total_orders,
        {round_div("sum(net_revenue)", "count(DISTINCT order_id)")} AS avg_order_value
 FROM fact_sales GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CUSTOMER_SCORECARD_SQL = FACT_CTES + """
+, cust AS (SELECT customer_id, sum(net_revenue) AS revenue, count(DISTINCT order_id) AS orders,
+                  min(order_date) AS first_order_date, max(order_date) AS latest_order_date
+           FROM fact_sales GROUP BY customer_id)
+, newest AS (SELECT max(order_date) AS d FROM fact_sales)
+, scored AS (SELECT cust.*, CAST(date_diff('day', latest_order_date, newest.d) AS INTEGER)
+                      AS recency_days
+             FROM cust CROSS JOIN newest)
+SELECT s.customer_id, c.company_name, c.country AS customer_country,
+       CAST(s.revenue AS DOUBLE) AS total_revenue, s.orders AS order_count,
+       s.first_order_date, s.latest_order_date, s.recency_days,
+       CASE WHEN revenue > 10000 THEN 'High Value'
+            WHEN revenue BETWEEN 5000 AND 10000 THEN 'Medium Value'
+            ELSE 'Low Value' END AS customer_value,
+       CASE WHEN orders > 30 THEN 'Frequent Buyer'
+            WHEN orders BETWEEN 15 AND 30 THEN 'Occasional Buyer'
+            ELSE 'Rare Buyer' END AS frequency_of_buyers,
+       CASE WHEN recency_days < 30 AND orders > 20 AND revenue > 1000 THEN 'VIP'
+            WHEN recency_days BETWEEN 30 AND 90 THEN 'Regular'
+            ELSE 'Inactive' END AS segment
+FROM scored s JOIN clean_customers c ON s.customer_id = c.customer_id
+ORDER BY s.customer_id
+"""
+
+COHORT_RETENTION_SQL = FACT_CTES + """
+, firsts AS (SELECT customer_id, CAST(year(min(order_date)) AS INTEGER) AS fy,
+                    CAST(month(min(order_date)) AS INTEGER) AS fm
+             FROM fact_sales GROUP BY customer_id)
+, sizes AS (SELECT fy, fm, count(*) AS cohort_size FROM firsts GROUP BY 1, 2)
+, months AS (SELECT DISTINCT customer_id, order_year, order_month FROM fact_sales)
+, active AS (SELECT f.fy, f.fm,
+                    CAST((m.order_year - f.fy) * 12 + (m.order_month - f.fm) AS INTEGER)
+                      AS months_since,
+                    count(*) AS active_customers
+             FROM months m JOIN firsts f USING (customer_id) GROUP BY 1, 2, 3)
+SELECT a.fy AS cohort_year, a.fm AS cohort_month, a.months_since, s.cohort_size,
+       a.active_customers, a.active_customers * 100.0 / s.cohort_size AS retention_percent
+FROM active a JOIN sizes s USING (fy, fm)
+ORDER BY 1, 2, 3
+"""

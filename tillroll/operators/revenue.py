@@ -113,32 +113,6 @@ def slow_moving_products(fact: DataFrame, ranks: int = 5) -> DataFrame:
             .orderBy("quantity_rank", "product_name"))
 
 
-def basket_pairs(fact: DataFrame) -> DataFrame:
-    """How often two products share an order, by product names.
-
-    Pairs are formed on compact ids (order, product) and counted per id pair
-    first, so the self-join carries two longs per line and its output is
-    reduced by a map-side partial count before any name is attached. The
-    join is on ``order_id``; every order counts, however large (AQE splits an
-    oversized order partition across tasks).
-    """
-    items = fact.select("order_id", "product_id")
-    left = items.withColumnRenamed("product_id", "a_id")
-    right = items.withColumnRenamed("product_id", "b_id")
-    by_ids = (left.join(right, "order_id")
-              .where(F.col("a_id") < F.col("b_id"))
-              .groupBy("a_id", "b_id").agg(F.count("*").alias("n")))
-    names = fact.select("product_id", "product_name").distinct()
-    names_a = names.withColumnRenamed("product_id", "a_id").withColumnRenamed(
-        "product_name", "product_a")
-    names_b = names.withColumnRenamed("product_id", "b_id").withColumnRenamed(
-        "product_name", "product_b")
-    return (by_ids.join(names_a, "a_id").join(names_b, "b_id")
-            .groupBy("product_a", "product_b")
-            .agg(F.sum("n").alias("times_bought_together"))
-            .orderBy(F.col("times_bought_together").desc(), "product_a", "product_b"))
-
-
 # Reference SQL (DuckDB) over the raw tables, one per question.
 TOTAL_REVENUE_SQL = FACT_CTES + """
 SELECT CAST(sum(net_revenue) AS DOUBLE) AS total_revenue FROM fact_sales
@@ -202,11 +176,3 @@ SELECT product_name, total_quantity, quantity_rank FROM (
         FROM fact_sales GROUP BY 1) t) r
 WHERE quantity_rank <= 5 ORDER BY quantity_rank, product_name
 """
-
-BASKET_PAIRS_SQL = FACT_CTES + """
-SELECT a.product_name AS product_a, b.product_name AS product_b,
-       count(*) AS times_bought_together
-FROM fact_sales a JOIN fact_sales b
-  ON a.order_id = b.order_id AND a.product_id < b.product_id
-GROUP BY 1, 2 ORDER BY 3 DESC
-"""

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (advanced, cleaning, customers, employees, profiling,
-                                revenue, shipping)
-from tillroll.operators.fact import FACT_COLUMNS, build_fact
+from tillroll.operators import (advanced, approx, basket, catalog, cleaning, customers,
+                                dashboard, employees, profiling, revenue, shipping)
+from tillroll.operators.fact import FACT_COLUMNS
+from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.session import work_root
 from tillroll.sources import RawTables
 
@@ -21,11 +22,11 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return build_fact(_raw(spark, folder))
+    return SalesWarehouse(spark, folder).fact()
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_orders(_raw(spark, folder).store_orders)
+    return SalesWarehouse(spark, folder).orders()
 
 
 # Profiling and validation
@@ -153,7 +154,19 @@ def slow_moving_products(spark, folder):
 
 
 def basket_pairs(spark, folder):
-    return revenue.basket_pairs(_fact(spark, folder))
+    return basket.basket_pairs(_fact(spark, folder))
+
+
+def basket_rules(spark, folder):
+    return basket.basket_rules(_fact(spark, folder))
+
+
+def category_revenue(spark, folder):
+    return catalog.category_revenue(_fact(spark, folder), _raw(spark, folder).categories)
+
+
+def restock_alerts(spark, folder):
+    return catalog.restock_alerts(_raw(spark, folder).products, _fact(spark, folder))
 
 
 # Customers
@@ -197,6 +210,32 @@ def monthly_order_value(spark, folder):
     return customers.monthly_order_value(_fact(spark, folder))
 
 
+def customer_scorecard(spark, folder):
+    return customers.customer_scorecard(_fact(spark, folder),
+                                        SalesWarehouse(spark, folder).table("clean_customers"))
+
+
+def cohort_retention(spark, folder):
+    return customers.cohort_retention(_fact(spark, folder))
+
+
+def monthly_kpis(spark, folder):
+    return dashboard.monthly_kpis(_fact(spark, folder), _orders(spark, folder))
+
+
+# Estimates
+def approx_distinct_customers_monthly(spark, folder):
+    return approx.approx_distinct_customers_monthly(_fact(spark, folder))
+
+
+def approx_order_value_quantiles(spark, folder):
+    return approx.approx_order_value_quantiles(_fact(spark, folder))
+
+
+def approx_frequent_products(spark, folder):
+    return approx.approx_frequent_products(_fact(spark, folder))
+
+
 # Shipping
 def avg_shipping_days(spark, folder):
     return shipping.avg_shipping_days(_orders(spark, folder))
@@ -222,6 +261,10 @@ def shipper_performance(spark, folder):
     return shipping.shipper_performance(_orders(spark, folder))
 
 
+def freight_to_revenue(spark, folder):
+    return shipping.freight_to_revenue(_fact(spark, folder), _orders(spark, folder))
+
+
 # Employees
 def employee_sales(spark, folder):
     return employees.employee_sales(_fact(spark, folder))
