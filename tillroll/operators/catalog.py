@@ -19,13 +19,11 @@ def category_revenue(fact: DataFrame, categories: DataFrame) -> DataFrame:
         F.countDistinct("product_id").alias("product_count"))
     names = categories.select("category_id", "category_name")
     return (per_cat.join(names, "category_id", "left")
-            # One-row total, a bounded broadcast.
-            .crossJoin(F.broadcast(grand_total(fact)))
             .select("category_id", "category_name",
                     F.col("r").cast("double").alias("total_revenue"),
                     "total_quantity", "product_count",
                     (F.col("r").cast("double") * F.lit(100.0)
-                     / F.col("__total").cast("double")).alias("revenue_share"))
+                     / grand_total(fact).cast("double")).alias("revenue_share"))
             .orderBy(F.col("total_revenue").desc(), "category_id"))
 
 
@@ -36,11 +34,11 @@ def restock_alerts(products: DataFrame, fact: DataFrame, window_days: int = 90)
     low = products.where(~F.col("discontinued")
                          & (F.col("units_in_stock") + F.col("units_on_order")
                             <= F.col("reorder_level")))
-    # One row: the newest order date, broadcast to every task.
-    newest = fact.agg(F.max("order_date").alias("__newest"))
-    recent = (fact.crossJoin(F.broadcast(newest))
-              .where((F.col("order_date") > F.date_sub(F.col("__newest"), window_days))
-                     & (F.col("order_date") <= F.col("__newest")))
+    # The newest order date, a scalar subquery evaluated once.
+    newest = fact.agg(F.max("order_date")).scalar()
+    recent = (fact
+              .where((F.col("order_date") > F.date_sub(newest, window_days))
+                     & (F.col("order_date") <= newest))
               .groupBy("product_id")
               .agg(F.sum(F.col("quantity").cast("bigint")).alias("__sold")))
     return (low.join(recent, "product_id", "left")

@@ -8,14 +8,14 @@ shuffle, so a customer with a large share of the orders costs one partial
 row per task, not all of its lines in one task.
 
 Recency is measured against the newest order date in the fact (never today),
-taken from a one-row aggregate that is broadcast to every task.
+taken from a scalar subquery that Spark evaluates once for all tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -79,17 +79,15 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def newest_order_date(fact: DataFrame) -> DataFrame:
-    """One row: the newest order date in the fact."""
-    return fact.agg(F.max("order_date").alias("__newest"))
+def newest_order_date(fact: DataFrame) -> Column:
+    """The newest order date in the fact, as a scalar subquery (run once,
+    its value used by every task)."""
+    return fact.agg(F.max("order_date")).scalar()
 
 
 def with_recency(summary: DataFrame, fact: DataFrame) -> DataFrame:
-    # One row, so the broadcast is bounded whatever the data size.
-    return (summary.crossJoin(F.broadcast(newest_order_date(fact)))
-            .withColumn("recency_days",
-                        days_between(F.col("latest_order_date"), F.col("__newest")))
-            .drop("__newest"))
+    return summary.withColumn(
+        "recency_days", days_between(F.col("latest_order_date"), newest_order_date(fact)))
 
 
 def value_label(revenue, bands: RevenueBands = RevenueBands()):

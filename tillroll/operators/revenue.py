@@ -1,14 +1,14 @@
 """Revenue over time and by product, from the sales fact.
 
 Revenue is the sum of the exact ``net_revenue`` cents; it becomes a double
-only in the output. Grand totals are one-row aggregates joined back with a
-broadcast (one row is a proven size bound) instead of an empty OVER (), which
-would move every row into one task.
+only in the output. Grand totals are scalar subqueries (a one-row aggregate
+that Spark runs once and inlines) instead of an empty OVER (), which would
+move every row into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -25,9 +25,11 @@ def _dbl(col, name: str):
     return col.cast("double").alias(name)
 
 
-def grand_total(fact: DataFrame, name: str = "__total") -> DataFrame:
-    """One row: the exact revenue of the whole fact."""
-    return fact.agg(_revenue().alias(name))
+def grand_total(fact: DataFrame) -> Column:
+    """The exact revenue of the whole fact, as a scalar subquery: Spark runs
+    the one-row aggregate once and hands its value to every task, so no join
+    and no single-partition window is needed."""
+    return fact.agg(_revenue()).scalar()
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
@@ -81,10 +83,9 @@ def bottom_products(fact: DataFrame, n: int = 5) -> DataFrame:
 def product_share(fact: DataFrame) -> DataFrame:
     """Revenue per name and its share of the total as text ('11.17%')."""
     per_name = revenue_by_name(fact, "r")
-    total = grand_total(fact)
-    return (per_name.crossJoin(F.broadcast(total))
+    return (per_name
             .select("product_name", _dbl(F.col("r"), "product_revenue"),
-                    money.percent_text(F.col("r"), F.col("__total"))
+                    money.percent_text(F.col("r"), grand_total(fact))
                     .alias("percentage_contribution"))
             .orderBy(F.col("product_revenue").desc(), "product_name"))
 
