@@ -7,11 +7,15 @@ together; nothing runs until the caller acts on the result.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (advanced, approx, basket, catalog, cleaning, customers,
                                 dashboard, employees, profiling, revenue, shipping)
 from tillroll.operators.fact import FACT_COLUMNS
+from tillroll.plans.incremental import IncrementalFact, arrival_cutoffs
 from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.session import work_root
 from tillroll.sources import RawTables
@@ -112,6 +116,24 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(spark, folder).select(*FACT_COLUMNS)
 
 
+def fact_sales_incremental(spark: SparkSession, folder: str, runs: int = 4,
+                           location: str | None = None) -> DataFrame:
+    """Replay the export's arrival history as ``runs`` incremental refreshes
+    of a written fact (cutoffs at quantiles of the arrival times, the last at
+    the newest arrival) and return the fact after the last merge.
+
+    Without a ``location`` the fact is written to a new folder under the
+    session's shared work folder.
+    """
+    target = location or f"{work_root(spark)}/incremental-{uuid.uuid4().hex}"
+    job = IncrementalFact(spark, folder, target)
+    # An export without rows gets one run at the epoch: an empty fact.
+    cutoffs = arrival_cutoffs(job.raw, runs) or [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)]
+    for cutoff in cutoffs:
+        result = job.refresh(cutoff)
+    return result
+
+
 # Revenue and products
 def total_revenue(spark, folder):
     return revenue.total_revenue(_fact(spark, folder))
