@@ -88,12 +88,16 @@ def latest_lines(raw_lines: DataFrame) -> DataFrame:
     copies collapse. Equal arrival times fall back to the row values so the
     choice never depends on partition order. Keeps ``ingested_at``.
     """
-    order = [F.col("ingested_at").desc_nulls_last(), F.col("quantity").desc_nulls_last(),
-             F.col("unit_price").desc_nulls_last(), F.col("discount").desc_nulls_last()]
-    return latest_per_key(raw_lines, ["order_id", "product_id"], order,
+    return latest_per_key(raw_lines, ["order_id", "product_id"], line_version_order(),
                           partition_keys=["order_id"])
 
 
+def line_version_order() -> list:
+    """Latest line version first: by arrival, then by the row values."""
+    return [F.col("ingested_at").desc_nulls_last(), F.col("quantity").desc_nulls_last(),
+            F.col("unit_price").desc_nulls_last(), F.col("discount").desc_nulls_last()]
+
+
 def with_line_amounts(lines: DataFrame) -> DataFrame:
     """Add gross revenue, discount amount and net revenue in exact decimals.
 
