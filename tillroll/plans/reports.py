@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (advanced, approx, basket, catalog, cleaning, customers,
-                                dashboard, employees, profiling, revenue, shipping)
+                                dashboard, employees, models, profiling, revenue, shipping)
 from tillroll.operators.fact import FACT_COLUMNS
 from tillroll.plans.incremental import IncrementalFact, arrival_cutoffs
 from tillroll.plans.warehouse import SalesWarehouse
@@ -339,3 +339,26 @@ def product_cumulative_share(spark, folder):
 
 def pareto_products(spark, folder):
     return advanced.pareto_products(_fact(spark, folder))
+
+
+# Models
+def customer_rfm_clusters(spark, folder):
+    return models.rfm_clusters(_fact(spark, folder))
+
+
+def customer_churn_model(spark, folder):
+    return models.churn_scores(_fact(spark, folder))
+
+
+def product_demand_forecast(spark, folder):
+    return models.demand_forecast(_fact(spark, folder),
+                                  cleaning.clean_products(_raw(spark, folder).products))
+
+
+def shipment_delay_model(spark, folder):
+    return models.shipment_delay_scores(_fact(spark, folder))
+
+
+def product_recommendations(spark, folder):
+    return models.recommendations(_fact(spark, folder),
+                                  cleaning.clean_products(_raw(spark, folder).products))
