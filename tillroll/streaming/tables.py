@@ -91,8 +91,11 @@ class LatestTable:
                    .select(*columns, BUCKET)
                    .withColumn(_INCOMING, F.lit(0)))
         order = ([F.col(_INCOMING).desc()] if self.incoming_wins else []) + self.version
-        merged = latest_per_key(current.unionByName(new), self.keys, order,
-                                partition_keys=[self.keys[0]]).drop(_INCOMING)
+        # The bucket is a function of the first key, so grouping by it as
+        # well changes nothing; shuffling on it alone puts each bucket in
+        # one task, which then writes that bucket's folder as one file.
+        merged = latest_per_key(current.unionByName(new), [BUCKET] + self.keys, order,
+                                partition_keys=[BUCKET]).drop(_INCOMING)
         work_root(self.spark)
         merged = merged.checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
