@@ -112,8 +112,9 @@ class DailyRevenueState:
         self.lines.merge(lines_in)
         touched = (orders_in.select("order_id")
                    .unionByName(lines_in.select("order_id")).distinct())
+        # Both read twice below (fact rows, touched days): kept for the batch.
         orders = self.orders.rows_for(touched).select("order_id", "customer_id",
-                                                     "order_date")
+                                                     "order_date").persist()
         lines = cleaning.with_line_amounts(self.lines.rows_for(touched))
         fact_rows = (lines.select("order_id", "product_id", "net_revenue")
                      .join(orders, "order_id")
@@ -121,7 +122,7 @@ class DailyRevenueState:
                      .join(products.select("product_id"), "product_id"))
         summaries = fact_rows.groupBy("order_date", "order_id").agg(
             F.count(F.lit(1)).alias("lines_count"),
-            money.money_sum(F.col("net_revenue")).alias("revenue"))
+            money.money_sum(F.col("net_revenue")).alias("revenue")).persist()
         self.summary.merge(summaries)
         days = orders.select("order_date").distinct()
         per_day = (self.summary.rows_for(days)
@@ -131,6 +132,8 @@ class DailyRevenueState:
                         F.sum("revenue").cast(T.DecimalType(28, 2)).alias("revenue")))
         replace_rows(self.spark, self.daily_path, DAILY_SCHEMA, ["order_date"], days,
                      per_day)
+        summaries.unpersist()
+        orders.unpersist()
 
 
 def _envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ rewrites only the buckets its keys fall into:
    most ``buckets`` rows, so the broadcast semi-join that prunes the scan to
    those folders is bounded);
 3. current and incoming rows are reduced to the latest version per key;
-4. the result is checkpointed to the shared folder, then written with a
-   dynamic partition overwrite, so the write never reads the files it
-   replaces.
+4. the result is written with a dynamic partition overwrite: tasks write to
+   a staging folder, and the touched bucket folders are swapped in only when
+   all tasks are done, so reading the buckets being replaced is safe.
 
 The merge is idempotent: merging the same batch twice leaves the same table.
 A micro-batch that is run again after a failure therefore neither loses nor
@@ -96,8 +96,9 @@ class LatestTable:
         # one task, which then writes that bucket's folder as one file.
         merged = latest_per_key(current.unionByName(new), [BUCKET] + self.keys, order,
                                 partition_keys=[BUCKET]).drop(_INCOMING)
-        work_root(self.spark)
-        merged = merged.checkpoint()
+        # A dynamic partition overwrite writes every task's output to a
+        # staging folder and swaps in the touched buckets only after all
+        # tasks finished reading them, so the merge can read what it replaces.
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
