@@ -40,16 +40,21 @@ def collapse_copies_strict(df: DataFrame, keys: Sequence[str], table: str) -> Da
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
-                   partition_keys: Sequence[str] | None = None) -> DataFrame:
+                   partition_keys: Sequence[str] | None = None,
+                   num_partitions: int | None = None) -> DataFrame:
     """Keep one row per key: the first by ``order_by`` (latest version first).
 
     ``partition_keys`` (a prefix of ``keys``) sets the hash partitioning; by
     partitioning order lines on ``order_id`` alone the result is already
-    co-partitioned with the orders it is joined to next.
+    co-partitioned with the orders it is joined to next. ``num_partitions``
+    fixes the partition count, which adaptive execution then leaves as it is
+    (without it the shuffle uses the session's count, which it may coalesce).
     """
     part = list(partition_keys or keys)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return (df.repartition(*part)
+    shuffled = (df.repartition(num_partitions, *part) if num_partitions
+                else df.repartition(*part))
+    return (shuffled
             .withColumn("__version", rank)
             .where(F.col("__version") == 1)
             .drop("__version"))

@@ -93,9 +93,13 @@ class LatestTable:
         order = ([F.col(_INCOMING).desc()] if self.incoming_wins else []) + self.version
         # The bucket is a function of the first key, so grouping by it as
         # well changes nothing; shuffling on it alone puts each bucket in
-        # one task, which then writes that bucket's folder as one file.
+        # one task, which then writes that bucket's folder as one file. The
+        # shuffle has one partition per bucket, so the touched buckets are
+        # written by parallel tasks (a count left to adaptive execution would
+        # be coalesced on small batches into one task writing every folder).
         merged = latest_per_key(current.unionByName(new), [BUCKET] + self.keys, order,
-                                partition_keys=[BUCKET]).drop(_INCOMING)
+                                partition_keys=[BUCKET],
+                                num_partitions=self.buckets).drop(_INCOMING)
         # A dynamic partition overwrite writes every task's output to a
         # staging folder and swaps in the touched buckets only after all
         # tasks finished reading them, so the merge can read what it replaces.
