@@ -97,6 +97,13 @@ class SalesWarehouse:
         clean = CleanTables(*(read_written(self.spark, written[n]) for n in (
             "clean_orders", "clean_customers", "clean_products", "clean_order_details")))
         written["fact_sales"] = f"{self.location}/fact_sales"
-        (join_fact(clean).write.mode("overwrite").partitionBy("order_year")
+        # The join output is hashed on its keys, so every task would hold rows
+        # of every year and leave one small file in each year folder. Ranges
+        # of (year, order, product) instead give each task one stretch of
+        # one year (two at a boundary). The bounds come from a sample, so a
+        # busy year spreads over many tasks, and (order, product) is unique
+        # per row, so no single order forces one task to hold it all.
+        (join_fact(clean).repartitionByRange("order_year", "order_id", "product_id")
+         .write.mode("overwrite").partitionBy("order_year")
          .parquet(written["fact_sales"]))
         return written
