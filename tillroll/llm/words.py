@@ -35,7 +35,7 @@ class Words:
     """The words of a text column in reading order.
 
     ``first[i]:first[i + 1]`` are the words of text i; ``start`` and ``length``
-    locate each word in ``data``, the lower-cased bytes of all texts;
+    locate each word in ``data``, the bytes of all texts;
     ``hashes`` holds one 64-bit hash per word.
     """
 
@@ -62,10 +62,12 @@ def text_bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def split_words(column: pa.Array) -> Words:
-    """Find and hash the words of every text of an Arrow string column."""
+def split_words(column: pa.Array, lower: bool = True) -> Words:
+    """Find and hash the words of every text of an Arrow string column;
+    ``lower=False`` keeps capitals apart."""
     data, bounds = text_bytes(column)
-    data = data.translate(_LOWER)
+    if lower:
+        data = data.translate(_LOWER)
     space = _SPACE[np.frombuffer(data, dtype=np.uint8)]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[1:] = ~space
