@@ -20,6 +20,7 @@ every link between two groups is still found. Equal sets are one point.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,28 +33,37 @@ from tillroll.llm.words import mix, shingle_sets, slices, split_words
 
 #: Counters of the frequency sketch that puts rare shingles first.
 SKETCH_BITS = 16
+#: Bits of the filter that says which texts are wanted.
+WANTED_BITS = 20
+
+#: From a column of texts to one sorted set of 64-bit numbers per text.
+SetsOf = Callable[[pa.Array], list[np.ndarray]]
+
+
+def word_shingles(column: pa.Array, size: int) -> list[np.ndarray]:
+    return shingle_sets(split_words(column), size)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _count_shingles(size: int) -> Callable:
+def _count_shingles(sets_of: SetsOf) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = shingle_sets(split_words(part.column("text")), size)
+                sets = sets_of(part.column("text"))
                 total += np.bincount(_slots(np.concatenate(sets)), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
     return count
 
 
-def _frequency_sketch(texts: DataFrame, size: int) -> np.ndarray:
+def _frequency_sketch(texts: DataFrame, sets_of: SetsOf) -> np.ndarray:
     """How many documents' shingles fall on each of a fixed number of counters
     (over all texts). It only decides an order, so shared counters are harmless."""
-    rows = (texts.select("text").mapInArrow(_count_shingles(size), "slot long, n long")
+    rows = (texts.select("text").mapInArrow(_count_shingles(sets_of), "slot long, n long")
             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     sketch[rows["slot"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
@@ -67,12 +77,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _describe_sets(size: int, percent: int, sketch: np.ndarray) -> Callable:
+def _describe_sets(sets_of: SetsOf, percent: int, sketch: np.ndarray) -> Callable:
     """Per document: set size, set id and the first shingles in common order."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = shingle_sets(split_words(part.column("text")), size)
+                sets = sets_of(part.column("text"))
                 firsts = []
                 for shingles in sets:
                     n = len(shingles)
@@ -89,17 +99,19 @@ def _describe_sets(size: int, percent: int, sketch: np.ndarray) -> Callable:
     return describe
 
 
-def _whole_sets(size: int) -> Callable:
+def _whole_sets(sets_of: SetsOf, wanted: np.ndarray) -> Callable:
+    """The sets of the texts that pass the filter ``wanted``."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = shingle_sets(split_words(part.column("text")), size)
+            keys = batch.column("text_key").to_numpy() & (len(wanted) - 1)
+            for part in slices(batch.filter(pa.array(wanted[keys])), "text"):
+                sets = sets_of(part.column("text"))
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"),
+                    [part.column("id"), part.column("text_key"),
                      pa.ListArray.from_arrays(pa.array(offsets),
                                               pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["set_id", "shingles"])
+                    ["id", "text_key", "shingles"])
     return whole
 
 
@@ -112,22 +124,28 @@ def _may_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Co
 
 
 class _Measure:
-    """Exact distances between sets, from the whole texts of the sets in question."""
+    """Exact distances between sets, from the whole texts of the sets in question.
+
+    A filter of fixed size goes with the tasks that read the texts, so about
+    only those in question leave them."""
 
-    def __init__(self, texts: DataFrame, points: DataFrame, size: int, percent: int):
-        self.texts, self.points, self.size, self.percent = texts, points, size, percent
+    def __init__(self, texts: DataFrame, points: DataFrame, sets_of: SetsOf, percent: int):
+        self.texts, self.points, self.sets_of, self.percent = texts, points, sets_of, percent
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, distance, linked)`` of each pair ``(a, b)`` of set ids."""
         pairs = stage(pairs.distinct(), "pairs")
         ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        wanted = stage(self.points.join(ids, "set_id").select(
+        wanted = stage(self.points.select("set_id", "example").join(ids, "set_id").select(
             "set_id", F.col("example.id").alias("id_"), F.col("example.text_key").alias("key_")), "wanted")
-        texts = (self.texts.join(wanted, F.col("id").eqNullSafe(F.col("id_"))
-                                 & (F.col("text_key") == F.col("key_")))
-                 .select("set_id", "text"))
-        sets = stage(texts.mapInArrow(_whole_sets(self.size), "set_id long, shingles array<long>")
-                     .dropDuplicates(["set_id"]), "sets")
+        slots = wanted.select(F.col("key_").bitwiseAND((1 << WANTED_BITS) - 1).alias("slot")).distinct().toPandas()
+        passes = np.zeros(1 << WANTED_BITS, dtype=bool)
+        passes[slots["slot"].to_numpy(dtype=np.int64)] = True
+        id_type = self.texts.schema["id"].dataType.simpleString()
+        found = self.texts.mapInArrow(_whole_sets(self.sets_of, passes),
+                                      f"id {id_type}, text_key long, shingles array<long>")
+        sets = stage(found.join(wanted, F.col("id").eqNullSafe(F.col("id_")) & (F.col("text_key") == F.col("key_")))
+                     .select("set_id", "shingles").dropDuplicates(["set_id"]), "sets")
         shared = F.size(F.array_intersect("left", "right"))
         both = F.size("left") + F.size("right")
         return stage(pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -195,7 +213,8 @@ def _pivot_pairs(regions: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          size: int = 5, percent: int = 80, region_size: int = 256) -> DataFrame:
+                          size: int = 5, percent: int = 80, region_size: int = 256,
+                          sets_of: SetsOf | None = None) -> DataFrame:
     """Group documents whose shingle sets are near, directly or through others.
 
     Returns one row per row of ``docs``: the id, ``n_shingles`` (distinct
@@ -204,19 +223,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``percent`` * union. A text of fewer than ``size`` words is one shingle; a
     null or wordless text has none and stays alone. Rows that repeat an id are
     each grouped by their own text; a null id joins a group but never names it.
-    Other columns of ``docs`` are not read.
+    Other columns of ``docs`` are not read. ``sets_of`` compares other sets
+    than word shingles.
     """
+    sets_of = sets_of or partial(word_shingles, size=size)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("text_key"))
-    sketch = _frequency_sketch(texts, size)
+    sketch = _frequency_sketch(texts, sets_of)
     id_type = texts.schema["id"].dataType.simpleString()
     described = stage(texts.mapInArrow(
-        _describe_sets(size, percent, sketch),
+        _describe_sets(sets_of, percent, sketch),
         f"id {id_type}, text_key long, n_shingles long, set_id long, firsts array<long>"), "described")
     points = stage(described.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
                    .agg(F.min(F.struct("id", "text_key")).alias("example"), F.first("firsts").alias("firsts")),
                    "points")
-    measure = _Measure(texts, points, size, percent)
+    measure = _Measure(texts, points, sets_of, percent)
     regions = stage(_regions(points), "regions")
     measured = measure(_pivot_pairs(regions, percent))
     links = measured.where("linked").select("a", "b")

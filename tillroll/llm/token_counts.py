@@ -33,7 +33,7 @@ COMMON_ONE_IN = 1 << 20
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            words = split_words(part.column("text"), lower=False)
+            words = split_words(part.column("text"), table=None)
             hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
             start, stop = words.start[first], words.start[first] + words.length[first]
             text = [words.data[a:b].decode() for a, b in zip(start.tolist(), stop.tolist())]
@@ -67,7 +67,7 @@ def _frequencies(common: np.ndarray, tokens: np.ndarray) -> Callable:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text"):
-                words = split_words(part.column("text"), lower=False)
+                words = split_words(part.column("text"), table=None)
                 count = part.num_rows
                 owner = np.repeat(np.arange(count), words.count())
                 at = np.minimum(np.searchsorted(common, words.hashes), len(common) - 1)

@@ -18,7 +18,8 @@ _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 _LOW_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2 ** 64 - 1], dtype=np.uint64)
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: A-Z to a-z.
+LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -62,12 +63,12 @@ def text_bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Find and hash the words of every text of an Arrow string column;
-    ``lower=False`` keeps capitals apart."""
+def split_words(column: pa.Array, table: bytes | None = LOWER_CASE) -> Words:
+    """Find and hash the words of every text of an Arrow string column, after
+    replacing bytes by ``table``; None keeps them as they are."""
     data, bounds = text_bytes(column)
-    if lower:
-        data = data.translate(_LOWER)
+    if table:
+        data = data.translate(table)
     space = _SPACE[np.frombuffer(data, dtype=np.uint8)]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[1:] = ~space
