@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.llm.jaccard_join import near_duplicate_groups
-from tillroll.llm.words import mix, ngram_hashes, slices, split_words
+from tillroll.llm.words import LETTERS_AND_DIGITS, mix, ngram_hashes, slices, split_words
 
 #: Anchors: the most common words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -29,15 +29,13 @@ al como con de del el en es la las lo los no para por que se su un una y
 #: Content words in a signature.
 CHAIN = 2
 
-#: Letters and digits in lower case; ASCII punctuation separates words.
-_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _ANCHORS = np.unique(split_words(pa.array([" ".join(COMMON_WORDS)])).hashes)
 
 
 def signature_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct signatures of each text. A text with words but no
     anchor that is followed by enough content has one signature, of all its words."""
-    words = split_words(column, _PLAIN)
+    words = split_words(column, LETTERS_AND_DIGITS)
     at = np.minimum(np.searchsorted(_ANCHORS, words.hashes), len(_ANCHORS) - 1)
     is_anchor = _ANCHORS[at] == words.hashes
     content = words.hashes[~is_anchor]

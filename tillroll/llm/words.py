@@ -20,6 +20,9 @@ _SHIFT = np.uint64(32)
 _LOW_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2 ** 64 - 1], dtype=np.uint64)
 #: A-Z to a-z.
 LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Letters and digits in lower case; ASCII punctuation separates words.
+LETTERS_AND_DIGITS = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32
+                           for b in range(256))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
