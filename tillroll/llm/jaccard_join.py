@@ -103,15 +103,15 @@ def _whole_sets(sets_of: SetsOf, wanted: np.ndarray) -> Callable:
     """The sets of the texts that pass the filter ``wanted``."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("text_key").to_numpy() & (len(wanted) - 1)
+            keys = batch.column("example").to_numpy() & (len(wanted) - 1)
             for part in slices(batch.filter(pa.array(wanted[keys])), "text"):
                 sets = sets_of(part.column("text"))
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("text_key"),
+                    [pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets),
                                               pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["id", "text_key", "shingles"])
+                    ["set_id", "shingles"])
     return whole
 
 
@@ -126,34 +126,47 @@ def _may_link(percent: int, n: Column, at: Column, other_n: Column, other_at: Co
 class _Measure:
     """Exact distances between sets, from the whole texts of the sets in question.
 
-    A filter of fixed size goes with the tasks that read the texts, so about
-    only those in question leave them."""
+    The first shingles of both sets already rule out most pairs: of two sets,
+    the one whose first shingles end earlier in the common order lacks none of
+    the other's up to there, so those it doesn't share are missing for good.
+    For the rest, a filter of fixed size goes with the tasks that read the
+    texts, so about only the texts in question leave them."""
 
     def __init__(self, texts: DataFrame, points: DataFrame, sets_of: SetsOf, percent: int):
         self.texts, self.points, self.sets_of, self.percent = texts, points, sets_of, percent
 
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """Pairs whose first shingles allow the threshold, with their examples."""
+        ends = [self.points.select(F.col("set_id").alias(side), F.struct("n_shingles", "firsts", "example").alias(f"{side}_"))
+                for side in ("a", "b")]
+        shared = F.size(F.array_intersect("a_.firsts", "b_.firsts"))
+        n, m = F.col("a_.n_shingles"), F.col("b_.n_shingles")
+        most = F.greatest(n - F.size("a_.firsts"), m - F.size("b_.firsts")) + shared
+        return pairs.distinct().join(ends[0], "a").join(ends[1], "b").where(
+            most >= F.ceil((n + m) * self.percent / (100 + self.percent) - F.lit(1e-9))).select(
+                "a", "b", F.col("a_.example").alias("a_example"), F.col("b_.example").alias("b_example"))
+
     def __call__(self, pairs: DataFrame) -> DataFrame:
-        """``(a, b, distance, linked)`` of each pair ``(a, b)`` of set ids."""
-        pairs = stage(pairs.distinct(), "pairs")
-        ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        wanted = stage(self.points.select("set_id", "example").join(ids, "set_id").select(
-            "set_id", F.col("example.id").alias("id_"), F.col("example.text_key").alias("key_")), "wanted")
-        slots = wanted.select(F.col("key_").bitwiseAND((1 << WANTED_BITS) - 1).alias("slot")).distinct().toPandas()
+        """``(a, b, distance, linked)`` of each pair ``(a, b)`` of set ids that
+        may be linked."""
+        pairs = stage(self._possible(pairs), "pairs")
+        examples = pairs.select(F.explode(F.array("a_example", "b_example")).alias("example"))
+        slots = (examples.select(F.xxhash64("example.id", "example.text_key").bitwiseAND((1 << WANTED_BITS) - 1)
+                                 .alias("slot")).distinct().toPandas())
         passes = np.zeros(1 << WANTED_BITS, dtype=bool)
         passes[slots["slot"].to_numpy(dtype=np.int64)] = True
-        id_type = self.texts.schema["id"].dataType.simpleString()
-        found = self.texts.mapInArrow(_whole_sets(self.sets_of, passes),
-                                      f"id {id_type}, text_key long, shingles array<long>")
-        sets = stage(found.join(wanted, F.col("id").eqNullSafe(F.col("id_")) & (F.col("text_key") == F.col("key_")))
-                     .select("set_id", "shingles").dropDuplicates(["set_id"]), "sets")
+        sets = stage(self.texts.select(F.xxhash64("id", "text_key").alias("example"), "text")
+                     .mapInArrow(_whole_sets(self.sets_of, passes), "set_id long, shingles array<long>"), "sets")
         shared = F.size(F.array_intersect("left", "right"))
         both = F.size("left") + F.size("right")
-        return stage(pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+        # A text that passes by chance may repeat a set, hence the last step.
+        return stage(pairs.select("a", "b")
+                     .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
                      .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
                      .select("a", "b", shared.alias("shared"), both.alias("both"))
                      .select("a", "b", (1 - F.col("shared") / (F.col("both") - F.col("shared"))).alias("distance"),
                              (F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * self.percent)
-                             .alias("linked")), "distances")
+                             .alias("linked")).distinct(), "distances")
 
 
 def _regions(points: DataFrame) -> DataFrame:
