@@ -29,12 +29,13 @@ RECORD_SCHEMA = ("record_id string, type string, uri string, concurrent_to array
 
 def sha1_base32(data: Column) -> Column:
     """The SHA-1 of ``data`` in upper-case base32, as WARC headers give it."""
-    letters = []
-    for start in range(1, 41, 5):  # five hexadecimal digits are four letters
-        bits = F.conv(F.substring(F.sha1(data), start, 5), 16, 10).cast("int")
-        letters += [F.substring(F.lit(_BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1))
-                    for shift in (15, 10, 5, 0)]
-    return F.concat(*letters)
+    def four_letters(digits: Column) -> Column:
+        bits = F.conv(digits, 16, 10).cast("int")
+        return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1))
+                          for shift in (15, 10, 5, 0)])
+
+    # Five hexadecimal digits at a time; the lambda's argument is computed once.
+    return F.array_join(F.transform(F.regexp_extract_all(F.sha1(data), F.lit("(.{5})")), four_letters), "")
 
 
 def _urn(kind: str, *parts: Column) -> Column:
