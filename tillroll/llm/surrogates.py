@@ -156,7 +156,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
                      .agg(F.sort_array(F.collect_list(F.struct("at", written.alias("text")))).alias("new")), "replaced")
     pieces = F.transform(F.split("text", ANY, -1), lambda piece, i: F.concat(
         piece, F.coalesce(F.get("new", i)["text"], F.lit(""))))
-    return docs.join(replaced, "text_key", "left").select(
+    # Merging keeps one plan, and even partitions, whatever share of texts changes.
+    return docs.join(replaced.hint("merge"), "text_key", "left").select(
         F.col("id").alias(id_col), F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias(text_col),
         F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"))
 
