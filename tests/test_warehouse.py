@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
+from tillroll.plans import reports
 from tillroll.plans.warehouse import TABLES, SalesWarehouse
 
 
@@ -14,7 +17,7 @@ def export(request, small, odd):
 
 def test_written_tables_equal_their_plans(spark, export, tmp_path):
     location = str(tmp_path / "warehouse")
-    written = SalesWarehouse(spark, export, location).build(strict=False)
+    written = SalesWarehouse(spark, export, location).build()
     assert set(written) == set(TABLES)
     planned = SalesWarehouse(spark, export)
     stored = SalesWarehouse(spark, export, location)
@@ -30,10 +33,20 @@ def test_fact_year_folders_hold_few_files(spark, small, tmp_path):
     folder gets files from the tasks whose range reaches it, not one file
     from every task."""
     location = tmp_path / "warehouse"
-    SalesWarehouse(spark, small, str(location)).build(strict=False)
+    SalesWarehouse(spark, small, str(location)).build()
     fact = location / "fact_sales"
     years = [d for d in fact.iterdir() if d.name.startswith("order_year=")]
     files = [f for d in years for f in d.iterdir() if f.suffix == ".parquet"]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert years
     assert len(files) <= tasks + len(years)
+
+
+def test_reports_follow_a_replaced_export(spark, small, odd, tmp_path):
+    folder = tmp_path / "export"
+    answers = []
+    for source in (small, odd):
+        shutil.copytree(source, folder, dirs_exist_ok=True)
+        answers.append(reports.total_revenue(spark, str(folder)).collect())
+        assert answers[-1] == reports.total_revenue(spark, source).collect()
+    assert answers[0] != answers[1]

@@ -356,7 +356,7 @@ def product_demand_forecast(spark, folder):
 
 
 def shipment_delay_model(spark, folder):
-    return models.shipment_delay_scores(_fact(spark, folder))
+    return models.shipment_delay_scores(_orders(spark, folder), _fact(spark, folder))
 
 
 def product_recommendations(spark, folder):

@@ -1,42 +1,24 @@
-"""Build the cleaned tables and the sales fact once, reuse them for every report.
+"""The cleaned tables and the sales fact of one raw export.
 
-Two ways to hold them:
-
-* **session** (default): the plans are persisted (memory, spilling to disk)
-  the first time a report needs them. Spark's cache manager matches later
-  plans over the same raw folder to that data, so every report in the
-  session reads the built fact instead of re-cleaning and re-joining the raw
-  files. A lost executor only loses cached blocks, which Spark recomputes from
-  the plan.
-* **written**: ``SalesWarehouse(spark, raw, location).build()`` writes the four
-  cleaned tables and the fact (partitioned by ``order_year``) as Parquet under
-  ``location``, overwriting an earlier run, so a stopped build restarts
-  cleanly; reports then read those files. This is the form for large data,
-  where holding the fact in executor memory is not an option.
-
-Set ``spark.tillroll.persist=false`` to turn the session form off (each report
-then plans from the raw files on its own).
+Reports plan straight from the raw files, so each one reads only the columns it
+needs and always answers for the export as it is now. For many reports over
+large data, ``SalesWarehouse(spark, raw, location).build()`` writes the four
+cleaned tables and the fact (partitioned by ``order_year``) as Parquet under
+``location``, overwriting an earlier run, and reports read those files.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, profiling
 from tillroll.operators.fact import CleanTables, clean_all, join_fact
 from tillroll.sources import RawTables, read_written
 
-PERSIST_CONF = "spark.tillroll.persist"
-
 TABLES = ("clean_orders", "clean_customers", "clean_products", "clean_order_details",
           "fact_sales")
 
 
-def _persist_enabled(spark: SparkSession) -> bool:
-    return spark.conf.get(PERSIST_CONF, "true").lower() == "true"
-
-
 class SalesWarehouse:
     """The cleaned tables and the fact of one raw export."""
 
@@ -60,13 +42,10 @@ class SalesWarehouse:
 
     def table(self, name: str) -> DataFrame:
         """A cleaned table or the fact: the written files when a location is
-        set, else the plan, persisted for the session."""
+        set, else the plan over the raw files."""
         if self.location:
             return read_written(self.spark, f"{self.location}/{name}")
-        df = self.plan(name)
-        if _persist_enabled(self.spark):
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+        return self.plan(name)
 
     def fact(self) -> DataFrame:
         return self.table("fact_sales")
@@ -74,20 +53,22 @@ class SalesWarehouse:
     def orders(self) -> DataFrame:
         return self.table("clean_orders")
 
-    def build(self, strict: bool = True) -> dict[str, str]:
+    def build(self, strict: bool = False) -> dict[str, str]:
         """Validate keys, then write the cleaned tables and the fact.
 
-        Strict mode stops before writing anything when a natural key has two
-        distinct rows. Every table is written in overwrite mode, so a rerun
+        An order, customer or product with two distinct rows stops the build
+        before anything is written. A second row for an order line is a
+        correction and normal; ``strict`` stops for those as well. Every table is written in overwrite mode, so a rerun
         (or a restart after a failure) replaces the previous output.
         """
         if not self.location:
             raise ValueError("a location is needed to write the warehouse")
         raw = self.raw
-        if strict:
-            profiling.assert_no_violations(profiling.unique_key_violations(
-                {n: raw.table(n) for n in ("store_orders", "order_details",
-                                           "store_customers", "products")}))
+        violations = profiling.unique_key_violations(
+            {name: raw.table(name) for name in ("store_orders", "order_details",
+                                                "store_customers", "products")})
+        profiling.assert_no_violations(
+            violations if strict else violations.where("table_name != 'order_details'"))
         written = {}
         for name in TABLES[:-1]:
             written[name] = f"{self.location}/{name}"
