@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions import money
 from tillroll.operators import cleaning
 from tillroll.schemas import ORDER_DETAILS, STORE_ORDERS
-from tillroll.streaming.tables import LatestTable, create_plain, replace_rows
+from tillroll.streaming.tables import LatestTable, create_plain, read_plain, replace_rows
 
 ORDER_STATE_COLUMNS = ["order_id", "customer_id", "order_date", "ingested_at"]
 
@@ -101,7 +101,7 @@ class DailyRevenueState:
 
     def daily(self) -> DataFrame:
         """Revenue per order day as the job keeps it, revenue as a double."""
-        stored = self.spark.read.schema(DAILY_SCHEMA).parquet(self.daily_path)
+        stored = read_plain(self.spark, self.daily_path, DAILY_SCHEMA)
         return stored.select("order_date", "orders_count", "lines_count",
                              money.as_double(F.col("revenue")).alias("revenue"))
 
@@ -175,10 +175,10 @@ LATENESS_SCHEMA = T.StructType([
 
 def hourly_lateness(orders: DataFrame) -> DataFrame:
     """Hourly arrival windows of raw order rows (batch or stream): a row is
-    late when it arrives a full day or more after its order date began."""
-    next_day = F.to_timestamp(F.date_add(F.col("order_date"), 1))
-    late = (F.col("ingested_at") >= next_day).cast("long")
-    lateness = F.datediff(F.to_date(F.col("ingested_at")), F.col("order_date"))
+    late when it arrives a full day or more after its order date began. Days
+    are UTC days, whatever the session's time zone."""
+    lateness = (F.floor(F.unix_seconds("ingested_at") / 86400) - F.unix_date("order_date"))
+    late = (lateness >= 1).cast("long")
     return (orders.groupBy(F.window(F.col("ingested_at"), "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows_arrived"),
                  F.sum(late).alias("late_rows"),
@@ -188,7 +188,7 @@ def hourly_lateness(orders: DataFrame) -> DataFrame:
 
 
 def lateness_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(LATENESS_SCHEMA).parquet(f"{location}/arrival_lateness")
+    return read_plain(spark, f"{location}/arrival_lateness", LATENESS_SCHEMA)
 
 
 def arrival_lateness(orders: DataFrame, location: str, checkpoint: str,

@@ -22,6 +22,7 @@ top of the stream checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll.operators.keys import latest_per_key
-from tillroll.session import work_root
 
 BUCKET = "key_bucket"
 _INCOMING = "__incoming"
@@ -107,19 +107,42 @@ class LatestTable:
          .partitionBy(BUCKET).parquet(self.path))
 
 
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("number long, folder string").parquet(f"{path}.versions")
+
+
+def _add_version(spark: SparkSession, path: str, number: int, rows: DataFrame) -> None:
+    """Write ``rows`` to a folder of their own, then record it as the current
+    one. A write that fails leaves the table as it was."""
+    folder = f"{path}/version-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    # One row is one file: it is there or it isn't.
+    (spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{path}.versions"))
+
+
+def read_plain(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a small keyed table."""
+    current = _versions(spark, path).orderBy(F.desc("number")).first()
+    return spark.read.schema(schema).parquet(current.folder)
+
+
 def replace_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
                  changed_keys: DataFrame, fresh: DataFrame) -> None:
     """Rewrite a small keyed table: drop the rows of ``changed_keys`` and add
     ``fresh`` (their recomputed rows, possibly fewer). Used for tables with
     one row per calendar unit, whose size follows the calendar, not the data.
-    Idempotent like ``LatestTable.merge``."""
-    current = spark.read.schema(schema).parquet(path)
-    kept = current.join(changed_keys.select(*keys).distinct(), list(keys), "left_anti")
-    work_root(spark)
-    result = kept.unionByName(fresh.select(*[f.name for f in schema.fields])).checkpoint()
-    result.write.mode("overwrite").parquet(path)
+    Idempotent like ``LatestTable.merge``; earlier versions are kept."""
+    number = _versions(spark, path).agg(F.max("number")).first()[0]
+    kept = read_plain(spark, path, schema).join(
+        changed_keys.select(*keys).distinct(), list(keys), "left_anti")
+    _add_version(spark, path, number + 1,
+                 kept.unionByName(fresh.select(*[f.name for f in schema.fields])))
 
 
 def create_plain(spark: SparkSession, path: str, schema: StructType) -> None:
     """Write an empty unpartitioned table once; an existing one is left alone."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], "number long, folder string").write.mode("ignore").parquet(
+        f"{path}.versions")
+    if _versions(spark, path).isEmpty():
+        _add_version(spark, path, 0, spark.createDataFrame([], schema))
