@@ -22,8 +22,8 @@ def category_revenue(fact: DataFrame, categories: DataFrame) -> DataFrame:
             .select("category_id", "category_name",
                     F.col("r").cast("double").alias("total_revenue"),
                     "total_quantity", "product_count",
-                    (F.col("r").cast("double") * F.lit(100.0)
-                     / grand_total(fact).cast("double")).alias("revenue_share"))
+                    F.try_divide(F.col("r").cast("double") * F.lit(100.0),
+                                 grand_total(fact).cast("double")).alias("revenue_share"))
             .orderBy(F.col("total_revenue").desc(), "category_id"))
 
 
