@@ -226,7 +226,7 @@ def _pivot_pairs(regions: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          size: int = 5, percent: int = 80, region_size: int = 256,
+                          size: int = 5, percent: int = 80, region_size: int = 5000,
                           sets_of: SetsOf | None = None) -> DataFrame:
     """Group documents whose shingle sets are near, directly or through others.
 
