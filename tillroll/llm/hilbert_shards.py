@@ -11,6 +11,8 @@ partition; a crowded point is cut into parts of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ PART_ROWS = 100_000
 FILE_ROWS = 250_000
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def hilbert_index(cells: list[Column], bits: int = GRID_BITS) -> Column:
     """Position on the Hilbert curve of a grid point with ``bits`` bits per axis."""
     n = len(cells)
@@ -42,17 +49,22 @@ def hilbert_index(cells: list[Column], bits: int = GRID_BITS) -> Column:
     axes = F.array(*[c.cast("int") for c in cells])
     if bits > 1:
         axes = F.aggregate(F.sequence(F.lit(0), F.lit(n * (bits - 1) - 1)), axes, turn)
-    # Gray code along the axes, then the bits of all axes interleaved.
+    # Gray code along the axes.
     gray = F.aggregate(axes, F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all")),
                        lambda s, x: F.struct(s["last"].bitwiseXOR(x).alias("last"),
                                              F.concat(s["all"], F.array(s["last"].bitwiseXOR(x))).alias("all")))["all"]
-    last = F.element_at(gray, -1)
-    flip = F.aggregate(F.sequence(F.lit(1), F.lit(bits)), F.lit(0), lambda t, b: F.when(
-        (b < bits) & (F.call_function("getbit", last, b) != 0),
-        t.bitwiseXOR(F.call_function("shiftleft", F.lit(1), b) - 1)).otherwise(t))
-    order = F.sequence(F.lit(0), F.lit(n * bits - 1))
-    return F.aggregate(order, F.lit(0).cast("long"), lambda total, k: total * 2 + F.call_function(
-        "getbit", at(gray, (k % n).cast("int")).bitwiseXOR(flip), F.lit(bits - 1) - F.floor(k / n).cast("int")))
+
+    def flip(gray: Column) -> Column:
+        last = F.element_at(gray, -1)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(bits)), F.lit(0), lambda t, b: F.when(
+            (b < bits) & (F.call_function("getbit", last, b) != 0),
+            t.bitwiseXOR(F.call_function("shiftleft", F.lit(1), b) - 1)).otherwise(t))
+
+    def interleave(point: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.lit(n * bits - 1)), F.lit(0).cast("long"), lambda total, k: total * 2
+                           + F.call_function("getbit", at(point, (k % n).cast("int")),
+                                             F.lit(bits - 1) - F.floor(k / n).cast("int")))
+    return _once(_once(gray, lambda g: _once(flip(g), lambda f: F.transform(g, lambda x: x.bitwiseXOR(f)))), interleave)
 
 
 def _number(df: DataFrame, name: str) -> Column:
@@ -84,11 +96,12 @@ def shard_by_curve(df: DataFrame, columns: list[str], shards: int, id_col: str =
     repeated rows each get a slot. Null values count as smallest. The result is
     laid out for writing: rows of one stretch of a shard share a partition, in order.
     """
-    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), hilbert_index(_grid(df, columns)).alias("curve"))
-    # At most one row per grid point.
-    points = rows.groupBy("curve").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    rows = (rows.join(F.broadcast(points), "curve")
-            .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts"))
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.array(*_grid(df, columns)).alias("point"))
+    # At most one row per grid point, so the curve is worked out for points and not for rows.
+    points = rows.groupBy("point").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).withColumn(
+        "curve", hilbert_index([F.element_at("point", i + 1) for i in range(len(columns))]))
+    rows = (rows.join(F.broadcast(points), "point")
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts", "point"))
     # One row per part: few enough for one window, which gives each part its first rank.
     every = Window.orderBy("curve", "part")
     counts = rows.groupBy("curve", "part").agg(F.count("*").alias("n"))
