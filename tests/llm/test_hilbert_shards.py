@@ -10,7 +10,7 @@ from tillroll.llm.hilbert_shards import hilbert_index, shard_by_curve
 
 
 def test_curve_visits_every_cell_and_only_neighbours(spark):
-    for n, bits in ((2, 3), (3, 2)):
+    for n, bits in ((1, 3), (2, 3), (3, 2), (5, 1)):
         cells = spark.createDataFrame(list(itertools.product(range(1 << bits), repeat=n)), [f"c{i}" for i in range(n)])
         rows = cells.withColumn("at", hilbert_index([F.col(c) for c in cells.columns], bits)).orderBy("at").collect()
         assert [r["at"] for r in rows] == list(range(1 << n * bits))

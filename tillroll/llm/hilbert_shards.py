@@ -16,8 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Bits per dimension: with three dimensions the grid has 2**15 points.
-GRID_BITS = 5
+#: Bits of all dimensions together: the grid has at most 2**15 points.
+GRID_BITS = 15
 #: Rows of one grid point that are ranked together.
 PART_ROWS = 100_000
 #: Neighbours on the curve that are written side by side.
@@ -29,7 +29,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def hilbert_index(cells: list[Column], bits: int = GRID_BITS) -> Column:
+def hilbert_index(cells: list[Column], bits: int) -> Column:
     """Position on the Hilbert curve of a grid point with ``bits`` bits per axis."""
     n = len(cells)
 
@@ -75,9 +75,9 @@ def _number(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _grid(df: DataFrame, columns: list[str]) -> list[Column]:
+def _grid(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
     """The range number of each column; nulls are in the first range."""
-    cuts = [i / (1 << GRID_BITS) for i in range(1, 1 << GRID_BITS)]
+    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
     numbers = [_number(df, c) for c in columns]
     bounds = df.agg(*[F.percentile_approx(x, cuts, 10_000).alias(f"b{i}") for i, x in enumerate(numbers)]).first()
     cells = []
@@ -96,10 +96,14 @@ def shard_by_curve(df: DataFrame, columns: list[str], shards: int, id_col: str =
     repeated rows each get a slot. Null values count as smallest. The result is
     laid out for writing: rows of one stretch of a shard share a partition, in order.
     """
-    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.array(*_grid(df, columns)).alias("point"))
+    if not 0 < len(columns) <= GRID_BITS:
+        raise ValueError(f"give 1 to {GRID_BITS} columns")
+    bits = min(8, GRID_BITS // len(columns))
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                     F.array(*_grid(df, columns, bits)).alias("point"))
     # At most one row per grid point, so the curve is worked out for points and not for rows.
     points = rows.groupBy("point").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).withColumn(
-        "curve", hilbert_index([F.element_at("point", i + 1) for i in range(len(columns))]))
+        "curve", hilbert_index([F.element_at("point", i + 1) for i in range(len(columns))], bits))
     rows = (rows.join(F.broadcast(points), "point")
             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts", "point"))
     # One row per part: few enough for one window, which gives each part its first rank.
