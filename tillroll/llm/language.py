@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,19 +66,20 @@ def _subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subword counts of each text, for training."""
+    """The subwords of each text and their shares, for training, in small types."""
     for batch in batches:
         for part in slices(batch, "text", 4 << 20):
             found = list(_subwords(part.column("text")))
-            buckets, counts = [], []
+            buckets, shares = [], []
             for row in range(part.num_rows):
                 own = np.concatenate([b[at[row]:at[row + 1]] for b, at in found])
                 bucket, n = np.unique(own, return_counts=True)
                 buckets.append(bucket)
-                counts.append(n)
+                shares.append(n / max(n.sum(), 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("lang"), pa.array(buckets, pa.list_(pa.int64())),
-                 pa.array(counts, pa.list_(pa.int64()))], ["lang", "buckets", "counts"])
+                [part.column("lang"), pa.array([b.astype(np.int16) for b in buckets], pa.list_(pa.int16())),
+                 pa.array([x.astype(np.float32) for x in shares], pa.list_(pa.float32()))],
+                ["lang", "buckets", "shares"])
 
 
 def _padded(text: Column) -> Column:
@@ -105,10 +107,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
         lang, min(parts, per_language * parts // sizes[lang]))]), F.col("lang"))
     sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
               .select("lang", _padded(F.col("text")).alias("text"))
-              .mapInArrow(_histograms, "lang string, buckets array<long>, counts array<long>").toPandas())
-    sample = sample[sample["buckets"].map(len) > 0]
-    label = np.searchsorted(languages, sample["lang"].to_numpy(dtype=object)) if len(sample) else np.empty(0, int)
-    texts = [(np.asarray(b), np.asarray(n) / sum(n)) for b, n in zip(sample["buckets"], sample["counts"])]
+              .mapInArrow(_histograms, "lang string, buckets array<short>, shares array<float>").toArrow())
+    sizes = np.array(pa.compute.list_value_length(sample["buckets"]).to_pylist(), dtype=np.int64)
+    label = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], dtype=np.int64)[sizes > 0]
+    buckets, shares = (pa.concat_arrays([c.flatten() for c in sample[name].chunks]).to_numpy() if len(sizes)
+                       else np.empty(0) for name in ("buckets", "shares"))
+    ends = np.cumsum(sizes[sizes > 0])
+    texts = [(buckets[end - n:end], shares[end - n:end]) for end, n in zip(ends, sizes[sizes > 0])]
+    del sample
 
     def features(chosen: np.ndarray) -> np.ndarray:
         dense = np.zeros((len(chosen), 1 << BUCKET_BITS), dtype=np.float32)
