@@ -136,7 +136,7 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     return sets
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 16 << 20) -> list[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> list[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``limit`` bytes of text: the
     working arrays stay bounded when a batch holds very long texts. Every row
     is in exactly one slice."""
