@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,37 @@ def test_empty_arrivals_before_the_first_row(spark, small, tmp_path):
     assert job.refresh(early).count() == 0
     cutoff = arrival_cutoffs(job.raw, 2)[0]
     _same(job.refresh(cutoff), _expected(spark, small, cutoff))
+
+
+def test_late_and_changed_customers_and_products(spark, small, tmp_path):
+    """A customer and a product that arrive after their orders, then a changed
+    and a removed customer: each refresh equals a full build."""
+    tables = {name: pq.read_table(f"{small}/{name}.parquet") for name in ("store_customers", "products")}
+    lines = RawTables(spark, small).order_details.join(RawTables(spark, small).store_orders, "order_id")
+    customer, product = lines.select("customer_id", "product_id").dropna().first()
+
+    def export(name, customers, products):
+        folder = tmp_path / name
+        folder.mkdir()
+        for table in ("store_orders", "order_details"):
+            os.symlink(f"{small}/{table}.parquet", folder / f"{table}.parquet")
+        pq.write_table(customers, folder / "store_customers.parquet")
+        pq.write_table(products, folder / "products.parquet")
+        return str(folder)
+
+    customers, products = tables["store_customers"], tables["products"]
+    is_one = pc.equal(customers["customer_id"], customer)
+    fewer = customers.filter(pc.invert(is_one))
+    city = customers.column_names.index("city")
+    moved = customers.set_column(city, customers.schema.field(city), pc.if_else(is_one, "Moved", customers["city"]))
+    first, second = arrival_cutoffs(RawTables(spark, small), 2)
+    steps = [(first, export("early", fewer, products.filter(pc.not_equal(products["product_id"], product)))),
+             (first, export("late", customers, products)),
+             (second, export("moved", moved, products)),
+             (second, export("gone", fewer, products))]
+    sizes = []
+    for cutoff, folder in steps:
+        fact = IncrementalFact(spark, folder, str(tmp_path / "warehouse")).refresh(cutoff)
+        _same(fact, _expected(spark, folder, cutoff))
+        sizes.append(fact.count())
+    assert sizes[0] < sizes[1] and sizes[3] < sizes[2]
