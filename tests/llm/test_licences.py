@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillroll.llm import licence_texts
 from tillroll.llm.licences import TEMPLATES, find_licences
 
 
@@ -17,3 +18,19 @@ def test_licences(spark):
         (0, "MIT"), (1, "MIT"), (1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (7, "CC-BY-NC-4.0")]
     assert {r.doc_id: r.first_word for r in found} == {None: 3, 1: 3, 2: 0, 3: 1, 7: 40000}
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_breaks_and_surroundings_do_not_matter(spark):
+    texts = dict(TEMPLATES[:11])
+    code = "\nint total = count + 1; // add one\n" * 200
+    header = {name: "/*\n * " + text.replace("\n", "\n *\n * ") + "\n */" for name, text in texts.items()}
+    rows = [(name, code + text + code) for name, text in header.items()]
+    rows += [("MIT", "Copyright Example Ltd. Released under the MIT License. All rights reserved."),
+             ("Apache-2.0", licence_texts.APACHE_2), ("GPL-2.0", licence_texts.GPL_2 + code), ("GPL-3.0", code + licence_texts.GPL_3),
+             ("LGPL-2.1", licence_texts.LGPL_2_1), ("BSD-2-Clause,GPL-3.0,MIT", "".join(header[n] + code for n in ("GPL-3.0", "BSD-2-Clause", "MIT"))),
+             ("", "This software is provided as is." + code), ("", texts["MIT"][:500])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {}
+    for r in find_licences(docs).collect():
+        found.setdefault(r.doc_id, []).append(r.licence)
+    assert [",".join(sorted(found.get(i, []))) for i in range(len(rows))] == [name for name, _ in rows]
