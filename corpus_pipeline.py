@@ -22,16 +22,28 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.where("accepted").select("row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as ``row`` with a ``key`` of its own: ids can be missing or
+    repeated. Written once, so that every read sees the same keys."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates: the one with the
+    smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    groups = jaccard_join.near_duplicate_groups(keyed.select("key", "row.text"), id_col="key")
+    kept = (groups.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))["key"].alias("key")))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, copied or edited."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontaminate.find_leaks(keyed.select("key", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                     id_col="key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,29 @@
+"""Stages of the corpus pipeline on made-up documents with missing and repeated ids."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string"
+
+
+def texts(count):
+    rng = random.Random(5)
+    return [" ".join(rng.choices([f"w{i}" for i in range(3000)], k=60)) for _ in range(count)]
+
+
+def test_groups_keep_one_row_each(spark):
+    a, b, c, d, e = texts(5)
+    rows = [(None, a), (1, b), (1, b), (2, c), (2, d), (3, d + " end"), (None, e), (4, e), (None, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (1, b), (2, c), (2, d), (4, e), (None, None)], key=str)
+
+
+def test_leaks_go_by_row(spark, tmp_path):
+    a, b, item = texts(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, a), (None, f"{a} {item}"), (1, b), (1, f"{item} {b}"), (2, None)]
+    kept = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (1, b), (2, None)], key=str)
