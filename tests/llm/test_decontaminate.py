@@ -48,3 +48,12 @@ def test_leaks(spark, monkeypatch):
     assert {round(r.score, 2) for r in found if r.doc_id != 2} == {1.0}
     assert decontaminate.find_leaks(docs.limit(0), bench).collect() == []
     assert decontaminate.find_leaks(docs, bench.limit(0)).collect() == []
+
+
+def test_copy_after_repeated_lines(spark):
+    item = [f"w{i}" for i in range(48)]
+    line = item[:3] + [f"x{i}" for i in range(8)]
+    text = ["start"] * 200 + line * 60 + item + ["end"] * 50
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 1, 1.0)]

@@ -119,8 +119,15 @@ def _candidates(seeds: Seeds, rare: np.ndarray, words, grams: np.ndarray) -> np.
         return np.empty((0, 3), dtype=np.int64)
     several = np.maximum.reduceat(hits, first) > np.minimum.reduceat(hits, first)
     keep = several | np.maximum.reduceat(single, first)
-    middle = first + np.diff(np.append(first, len(text))) // 2
-    return np.stack([text[first], item[first], begin[middle]], axis=1)[keep]
+    # A window reaches half an item to both sides of its place. Repeated lines
+    # make longer chains of hits, which get one window per half item as well.
+    chain = np.cumsum(new) - 1
+    cell = (begin - begin[first][chain]) // np.maximum(length // 2, 1)
+    cut = new.copy()
+    cut[1:] |= cell[1:] != cell[:-1]
+    middle = np.unique(np.concatenate([at + np.diff(np.append(at, len(text))) // 2 for at in (first, np.flatnonzero(cut))]))
+    middle = middle[keep[chain[middle]]]
+    return np.stack([text[middle], item[middle], begin[middle]], axis=1)
 
 
 def _score(seeds: Seeds, rare: np.ndarray, least: float) -> Callable:
