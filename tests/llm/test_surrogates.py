@@ -44,3 +44,21 @@ def test_collisions_are_drawn_again(spark):
     found = surrogates.assign_surrogates(entities, "k").collect()
     assert {r.identity for r in found} == {i for _, i in rows} and len(found) == len(rows)
     assert len({r.surrogate for r in found} | {i for _, i in rows}) == 2 * len(rows)
+
+
+def test_phone_forms_and_later_mentions(spark):
+    phones = ["(212) 555-0123", "212-555-0123", "06 12 34 56 78", "+33 1 23 45 67 89", "+34 912 34 56 78", "020 7946 0958", "0612345678"]
+    other = ["on 01.02.2024 12:30", "ISBN 978-0-306-40615-7", "in 2023-2024", "1 000 000 000 people", "San Antonio Texas", "Dr. no"]
+    people = ["Fiona Kent met Peter Holm. Kent's plan convinced Holm; Kentish did not.", "Mrs. Xandra Quill and Dr. Brandt. Quill left, Brandt stayed.",
+              "Anna Kent spoke. Kent sat. Peter Kent spoke. Kent sat.", "John F. Kent and Maria van der Holm, then van der Holm."]
+    texts = [f"Call {p}, please" for p in phones] + other + people
+    found = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test key").collect()
+    new = [r.text for r in sorted(found, key=lambda r: r.doc_id)]
+    for old, text in zip(texts[:len(phones)], new):
+        assert text != old and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", old)
+    assert new[len(phones):-4] == other
+    a, b = re.fullmatch(r"\w+ (\w+) met \w+ (\w+)\. \1's plan convinced \2; Kentish did not\.", new[-4]).groups()
+    c, d = re.fullmatch(r"Mrs\. \w+ (\w+) and Dr\. (\w+)\. \1 left, \2 stayed\.", new[-3]).groups()
+    e, f = re.fullmatch(r"\w+ (\w+) spoke\. \1 sat\. \w+ (\w+) spoke\. \2 sat\.", new[-2]).groups()
+    g, h = re.fullmatch(r"\w+ (\w+) and \w+ (\w+), then \2\.", new[-1]).groups()
+    assert {a, b, c, d, e, f, g, h}.isdisjoint({"Kent", "Holm", "Quill", "Brandt"}) and e != f
