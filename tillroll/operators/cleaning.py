@@ -8,7 +8,7 @@ job of the fact's inner joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -35,14 +35,15 @@ PRODUCT_COLUMNS = [
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount"]
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
+def clean_orders(raw_orders: DataFrame, **measures: Column) -> DataFrame:
     """One row per order with filled ship region / postal code and date parts.
 
     ``shipping_days`` is NULL for an unshipped order and may be negative
-    when the recorded shipment precedes the order date.
+    when the recorded shipment precedes the order date. ``measures`` are
+    aggregates over the delivered rows of an order, each a further column.
     """
-    orders = collapse_copies_strict(raw_orders.select(*ORDER_COLUMNS), ["order_id"],
-                                    "store_orders")
+    orders = collapse_copies_strict(raw_orders, ["order_id"], "store_orders", ORDER_COLUMNS,
+                                    **measures)
     order_date = F.col("order_date")
     shipped = F.col("shipped_date")
     return orders.select(
@@ -58,14 +59,15 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
         F.when(shipped.isNull(), F.lit("Pending")).otherwise(F.lit("Shipped"))
         .alias("order_status"),
         days_between(order_date, shipped).alias("shipping_days"),
+        *measures,
     )
 
 
-def clean_customers(raw_customers: DataFrame) -> DataFrame:
+def clean_customers(raw_customers: DataFrame, **measures: Column) -> DataFrame:
     """One row per customer; missing region and postal code become UNKNOWN,
     a missing fax 'Not Available'. Text is kept as stored."""
-    customers = collapse_copies_strict(raw_customers.select(*CUSTOMER_COLUMNS),
-                                       ["customer_id"], "store_customers")
+    customers = collapse_copies_strict(raw_customers, ["customer_id"], "store_customers",
+                                       CUSTOMER_COLUMNS, **measures)
     return customers.select(
         "customer_id", "company_name", "contact_name", "contact_title", "address",
         "city",
@@ -73,13 +75,14 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
         F.coalesce("postal_code", F.lit(UNKNOWN)).alias("postal_code"),
         "country", "phone",
         F.coalesce("fax", F.lit(NOT_AVAILABLE)).alias("fax"),
+        *measures,
     )
 
 
-def clean_products(raw_products: DataFrame) -> DataFrame:
+def clean_products(raw_products: DataFrame, **measures: Column) -> DataFrame:
     """The catalogue unchanged, with exact copies collapsed and the key checked."""
-    return collapse_copies_strict(raw_products.select(*PRODUCT_COLUMNS), ["product_id"],
-                                  "products")
+    return collapse_copies_strict(raw_products, ["product_id"], "products", PRODUCT_COLUMNS,
+                                  **measures)
 
 
 def latest_lines(raw_lines: DataFrame) -> DataFrame:
@@ -92,6 +95,17 @@ def latest_lines(raw_lines: DataFrame) -> DataFrame:
                           partition_keys=["order_id"])
 
 
+def line_versions(raw_lines: DataFrame) -> DataFrame:
+    """Every delivered line with its place among the rows of its order and
+    product (``version``, 1 is the latest) and whether it only repeats the row
+    before it (``repeated``)."""
+    row = F.struct("ingested_at", "quantity", "unit_price", "discount")
+    versions = Window.partitionBy("order_id", "product_id").orderBy(*line_version_order())
+    return (raw_lines.repartition("order_id")
+            .withColumn("repeated", F.lag(row).over(versions).eqNullSafe(row))
+            .withColumn("version", F.row_number().over(versions)))
+
+
 def line_version_order() -> list:
     """Latest line version first: by arrival, then by the row values."""
     return [F.col("ingested_at").desc_nulls_last(), F.col("quantity").desc_nulls_last(),

@@ -3,9 +3,10 @@ customer and product are all known, with 45 named columns.
 
 Join plan. Cleaned orders and cleaned lines are both hash-partitioned on
 ``order_id`` by their own de-duplication, so the order/line join reuses that
-partitioning without another exchange. Customers and products join on their
-own keys; Spark broadcasts them only when its size estimate (file statistics,
-then the measured shuffle size under AQE) is below
+partitioning without another exchange. Customers join the orders first: there
+are fewer orders than lines, so less is shuffled when customers are too many to
+broadcast. Spark broadcasts customers and products only when its size estimate
+(file statistics, then the measured shuffle size under AQE) is below
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides,
 with AQE splitting the partitions of very frequent customers or products.
 Nothing here forces a broadcast, because customers and products grow with
@@ -70,8 +71,7 @@ def join_fact(clean: CleanTables) -> DataFrame:
         "customer_id", *[F.col(old).alias(new) for old, new in CUSTOMER_PART])
     products = clean.products.select("product_id", *PRODUCT_PART)
     return (lines
-            .join(orders, "order_id", "inner")
-            .join(customers, "customer_id", "inner")
+            .join(orders.join(customers, "customer_id", "inner"), "order_id", "inner")
             .join(products, "product_id", "inner")
             .select(*FACT_COLUMNS))
 

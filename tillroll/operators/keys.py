@@ -3,12 +3,12 @@
 The export re-sends some rows unchanged. Those copies collapse; a key that
 still has two different rows afterwards is a data error that stops the job.
 
-The check is part of the plan itself, not a separate pass: rows are
-hash-partitioned on the key once, the exact copies collapse inside those
-partitions, and a window over the same partitioning counts the rows left per
-key. A count above one raises an error while the task runs. The key
-partitioning is reused by later joins on the same key, so validation costs
-no extra shuffle there.
+The check is part of the plan itself, not a separate pass. Rows are grouped by
+their key, and each group keeps the smallest and the largest hash of its rows:
+if these differ, the rows differ, and an error is raised while the task runs.
+All columns are read to hash them, but only the columns that the job uses are
+shuffled, and copies already collapse before the shuffle, however many there
+are. Later joins on the same key reuse the partitioning.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COUNT = "__rows_for_key"
+_ROW, _LEAST, _GREATEST = "__row", "__least", "__greatest"
 
 
 def key_text(keys: Sequence[str]) -> Column:
@@ -27,16 +27,32 @@ def key_text(keys: Sequence[str]) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
 
 
-def collapse_copies_strict(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """Exact copies collapse; a key left with two distinct rows fails the job."""
-    rows = df.repartition(*keys).distinct()
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+def row_hash(columns: Sequence[str]) -> Column:
+    """One 64-bit number for the values of a row. Hashing skips NULLs, so the
+    places of the NULLs are hashed as well: ('x', NULL) is not (NULL, 'x')."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
+def collapse_copies_strict(df: DataFrame, keys: Sequence[str], table: str,
+                           columns: Sequence[str] | None = None,
+                           **measures: Column) -> DataFrame:
+    """Exact copies collapse; a key left with two distinct rows fails the job.
+
+    ``columns`` (all by default) are the ones compared and returned.
+    ``measures`` are aggregates over the delivered rows of a key, such as how
+    many there were; each becomes a column.
+    """
+    columns = list(columns or df.columns)
+    found = df.withColumn(_ROW, row_hash(columns)).groupBy(*keys).agg(
+        F.min(_ROW).alias(_LEAST), F.max(_ROW).alias(_GREATEST),
+        *[F.any_value(c).alias(c) for c in columns if c not in keys],
+        *[measure.alias(name) for name, measure in measures.items()])
     guard = F.when(
-        F.col(_COUNT) > 1,
+        F.col(_LEAST) != F.col(_GREATEST),
         F.raise_error(F.concat(F.lit(f"{table}: key "), key_text(keys),
                                F.lit(" has more than one distinct row"))),
     ).otherwise(F.lit(True))
-    return rows.withColumn(_COUNT, per_key).where(guard).drop(_COUNT)
+    return found.where(guard).select(*columns, *measures)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
-from tillroll.operators.keys import key_text
+from tillroll.operators.keys import key_text, row_hash
 from tillroll.schemas import NATURAL_KEYS
 
 PROFILED = {
@@ -36,13 +36,28 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     for c in columns])
 
 
+def null_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """The NULL profiles of several tables as rows: ``table_name``,
+    ``column_name``, ``total_rows`` and ``null_rows``."""
+    found = None
+    for name, df in tables.items():
+        columns = PROFILED[name]
+        counts = F.array(*[F.struct(F.lit(c).alias("column_name"), "total_rows",
+                                    F.col(f"{c}_null").alias("null_rows")) for c in columns])
+        rows = null_profile(df, columns).select(F.lit(name).alias("table_name"), F.inline(counts))
+        found = found.unionByName(rows) if found else rows
+    return found
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """Keys of ``df`` that carry two or more distinct rows.
 
-    Rows are first counted per exact row (all columns), which collapses
-    re-deliveries map-side; the per-key count then runs on distinct rows.
+    Rows are told apart by a hash of all columns, so only the key and the hash
+    are shuffled. Re-deliveries collapse before that; the per-key count then
+    runs on distinct rows.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = (df.select(*keys, row_hash(df.columns).alias("__row")).groupBy(*keys, "__row")
+              .agg(F.count(F.lit(1)).alias("__copies")))
     per_key = copies.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum("__copies").alias("total_rows"))

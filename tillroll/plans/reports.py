@@ -16,9 +16,10 @@ from tillroll.operators import (advanced, approx, basket, catalog, cleaning, cus
                                 dashboard, employees, models, profiling, revenue, shipping)
 from tillroll.operators.fact import FACT_COLUMNS
 from tillroll.plans.incremental import IncrementalFact, arrival_cutoffs
-from tillroll.plans.warehouse import SalesWarehouse
+from tillroll.plans.warehouse import SalesWarehouse, default_location
 from tillroll.session import work_root
 from tillroll.sources import RawTables
+from tillroll.sources.published import PublishedTables
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -33,6 +34,12 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return SalesWarehouse(spark, folder).orders()
 
 
+def _written(spark: SparkSession, folder: str, name: str, table: DataFrame,
+             location: str | None) -> DataFrame:
+    """Write a table in place of an earlier run's, and read it."""
+    return PublishedTables(spark, location or default_location(spark, folder)).replace(name, table)
+
+
 # Profiling and validation
 def null_profile_orders(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_profile(_raw(spark, folder).store_orders,
@@ -61,10 +68,12 @@ def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
          for name in ("store_orders", "order_details", "store_customers", "products")})
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Rows that can't enter the fact or break a rule, written to a table of their own."""
     raw = _raw(spark, folder)
-    return profiling.quarantine_bad_rows(raw.store_orders, raw.order_details,
-                                         raw.store_customers, raw.products)
+    bad = profiling.quarantine_bad_rows(raw.store_orders, raw.order_details,
+                                        raw.store_customers, raw.products)
+    return _written(spark, folder, "quarantined_rows", bad, location)
 
 
 def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,25 +104,33 @@ def preview_rows(spark: SparkSession, folder: str, table: str = "fact_sales",
     return profiling.preview(build(), keys, n)
 
 
-# Cleaning and the fact
-def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _orders(spark, folder)
+# Cleaning and the fact. These jobs write their tables; without a location
+# they go to the session's shared work folder.
+def _clean(spark: SparkSession, folder: str, name: str, location: str | None) -> DataFrame:
+    return _written(spark, folder, name, SalesWarehouse(spark, folder).plan(name), location)
+
+
+def clean_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _clean(spark, folder, "clean_orders", location)
 
 
-def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_customers(_raw(spark, folder).store_customers)
+def clean_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _clean(spark, folder, "clean_customers", location)
 
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_products(_raw(spark, folder).products)
+def clean_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _clean(spark, folder, "clean_products", location)
 
 
-def clean_order_details(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_order_details(_raw(spark, folder).order_details)
+def clean_order_details(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _clean(spark, folder, "clean_order_details", location)
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(spark, folder).select(*FACT_COLUMNS)
+def fact_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The whole build: profiles, key checks, the cleaned tables and the fact."""
+    warehouse = SalesWarehouse(spark, folder, location or default_location(spark, folder))
+    warehouse.build()
+    return warehouse.fact().select(*FACT_COLUMNS)
 
 
 def fact_sales_incremental(spark: SparkSession, folder: str, runs: int = 4,
@@ -232,9 +249,11 @@ def monthly_order_value(spark, folder):
     return customers.monthly_order_value(_fact(spark, folder))
 
 
-def customer_scorecard(spark, folder):
-    return customers.customer_scorecard(_fact(spark, folder),
-                                        SalesWarehouse(spark, folder).table("clean_customers"))
+def customer_scorecard(spark, folder, location=None):
+    """One row per customer, written as a table for export."""
+    scorecard = customers.customer_scorecard(_fact(spark, folder),
+                                             SalesWarehouse(spark, folder).table("clean_customers"))
+    return _written(spark, folder, "customer_scorecard", scorecard, location)
 
 
 def cohort_retention(spark, folder):

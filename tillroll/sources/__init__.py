@@ -1,5 +1,5 @@
 """Readers for the raw order-system export and for tables the jobs write."""
 
-from tillroll.sources.tables import RawTables, read_raw, read_written
+from tillroll.sources.tables import RawTables, read_raw
 
-__all__ = ["RawTables", "read_raw", "read_written"]
+__all__ = ["RawTables", "read_raw"]

@@ -23,11 +23,6 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    """A table this package wrote earlier (schema stored in the files)."""
-    return spark.read.parquet(path)
-
-
 @dataclass(frozen=True)
 class RawTables:
     """Lazy handles on the six raw tables of one export folder."""
