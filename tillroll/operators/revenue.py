@@ -114,6 +114,22 @@ def slow_moving_products(fact: DataFrame, ranks: int = 5) -> DataFrame:
             .orderBy("quantity_rank", "product_name"))
 
 
+def price_waterfall(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per year and category, the catalogue value of what was sold and what is
+    left of it after lower line prices and discounts.
+
+    ``realized_percent`` is NULL without a catalogue value and can exceed 100:
+    a line may cost more than the catalogue says.
+    """
+    listed = products.select("product_id", F.col("unit_price").alias("list_price"))
+    sums = (fact.join(listed, "product_id").groupBy("order_year", "category_id")
+            .agg(F.sum(F.col("list_price") * F.col("quantity")).cast("double").alias("list_value"),
+                 _dbl(F.sum("gross_revenue"), "gross_revenue"), _dbl(F.sum("discount_amount"), "discount_amount"),
+                 _dbl(_revenue(), "net_revenue"), F.count_if(F.col("discount") > 0).alias("discounted_lines")))
+    return (sums.withColumn("realized_percent", F.try_divide(F.col("net_revenue") * 100, "list_value"))
+            .orderBy("order_year", F.col("category_id").asc_nulls_first()))
+
+
 # Reference SQL (DuckDB) over the raw tables, one per question.
 TOTAL_REVENUE_SQL = FACT_CTES + """
 SELECT CAST(sum(net_revenue) AS DOUBLE) AS total_revenue FROM fact_sales
@@ -177,3 +193,14 @@ SELECT product_name, total_quantity, quantity_rank FROM (
         FROM fact_sales GROUP BY 1) t) r
 WHERE quantity_rank <= 5 ORDER BY quantity_rank, product_name
 """
+
+PRICE_WATERFALL_SQL = FACT_CTES + """
+SELECT f.order_year, f.category_id, CAST(sum(p.unit_price * f.quantity) AS DOUBLE) AS list_value,
+       CAST(sum(f.gross_revenue) AS DOUBLE) AS gross_revenue,
+       CAST(sum(f.discount_amount) AS DOUBLE) AS discount_amount, CAST(sum(f.net_revenue) AS DOUBLE) AS net_revenue,
+       count(*) FILTER (WHERE f.discount > 0) AS discounted_lines,
+       CAST(sum(f.net_revenue) AS DOUBLE) * 100 / nullif(CAST(sum(p.unit_price * f.quantity) AS DOUBLE), 0)
+       AS realized_percent
+FROM fact_sales f JOIN clean_products p ON f.product_id = p.product_id
+GROUP BY f.order_year, f.category_id ORDER BY f.order_year, f.category_id NULLS FIRST
+"""

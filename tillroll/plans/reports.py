@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (advanced, approx, basket, catalog, cleaning, customers,
-                                dashboard, employees, models, profiling, revenue, shipping)
+from tillroll.operators import (advanced, approx, basket, catalog, cleaning, cube, customers,
+                                dashboard, employees, models, profiling, reorders, restatement,
+                                revenue, shipping)
 from tillroll.operators.fact import FACT_COLUMNS
 from tillroll.plans.incremental import IncrementalFact, arrival_cutoffs
 from tillroll.plans.warehouse import SalesWarehouse, default_location
@@ -192,6 +193,21 @@ def slow_moving_products(spark, folder):
     return revenue.slow_moving_products(_fact(spark, folder))
 
 
+def price_waterfall(spark, folder):
+    return revenue.price_waterfall(_fact(spark, folder),
+                                   cleaning.clean_products(_raw(spark, folder).products))
+
+
+def revenue_restatement(spark, folder):
+    raw = _raw(spark, folder)
+    return restatement.revenue_restatement(raw.store_orders, raw.order_details,
+                                           raw.store_customers, raw.products)
+
+
+def sales_cube(spark, folder):
+    return cube.sales_cube(_fact(spark, folder))
+
+
 def basket_pairs(spark, folder):
     return basket.basket_pairs(_fact(spark, folder))
 
@@ -213,6 +229,10 @@ def top_customers(spark, folder):
     return customers.top_customers(_fact(spark, folder))
 
 
+def reorders_due(spark, folder):
+    return reorders.reorders_due(_fact(spark, folder))
+
+
 def repeat_customers(spark, folder):
     return customers.repeat_customers(_fact(spark, folder))
 
