@@ -57,3 +57,29 @@ def test_copy_after_repeated_lines(spark):
     docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
     found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 1, 1.0)]
+
+
+def test_leaks_do_not_depend_on_the_other_documents(spark):
+    """A three-word item has one n-gram only, and an edited copy may keep one."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    item = rng.sample(words, 12)
+    edited = item[:3] + ["x"] + item[4:6] + ["y"] + item[7:9] + ["z"] + item[10:]
+    texts = {1: ["one", *item[:3], "two"], 2: ["one", *edited, "two"]}
+    bench = spark.createDataFrame([(1, " ".join(item[:3])), (2, " ".join(item))], "item_id long, text string")
+    for others in (0, 100, 5000):
+        rows = [(i, " ".join(text)) for i, text in texts.items()]
+        rows += [(i + 10, " ".join(rng.choices(words, k=20))) for i in range(others)]
+        found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (2, 2)]
+
+
+def test_places_left_after_a_perfect_copy(spark, monkeypatch):
+    """Many places with one common seed, in small groups, and one copy."""
+    monkeypatch.setattr(decontaminate, "TRIED", 2)
+    item = [f"w{i}" for i in range(10)]
+    near = item[:3] + ["x"] * 2 + item[5:]
+    rows = [(1, " ".join((near + ["y"] * 20) * 9 + item)), (2, " ".join((near + ["y"] * 20) * 9))]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.score) for r in found) == [(1, 1.0), (2, 0.7)]

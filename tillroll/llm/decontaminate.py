@@ -1,9 +1,10 @@
 """Find test items that leaked into training documents, also edited ones.
 
-Word n-grams of the items are the seeds. A place in a document is a candidate
-for an item if it has two of the item's n-grams close together, or a single
-one that is rare in the corpus; an isolated common n-gram is no evidence.
-Smith-Waterman alignment over words then scores each candidate, so changed,
+Word n-grams of the items are the seeds: each place in a document that holds one
+is a candidate for its item. Places with the rarest seeds are tried first, as
+they most likely hold a copy; once a document has a perfect one, its other places
+are left. A place with too few of the item's words can't score enough and is
+passed over. Smith-Waterman alignment over words scores the others, so changed,
 missing and added words only lower the score.
 
 The items travel with the tasks in blocks of bounded size, one pass over the
@@ -25,8 +26,8 @@ from tillroll.llm.words import ngram_hashes, slices, split_words
 
 #: Bytes of item text that are sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
-#: A single n-gram is a seed if at most one document in this many has it.
-RARE_ONE_IN = 2000
+#: Places that are aligned with an item at a time.
+TRIED = 1000
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -78,9 +79,7 @@ def _document_counts(seeds: Seeds) -> Callable:
                 hits, text = _inside(words, seeds.size, seeds.hits(grams))
                 pairs = np.unique(np.stack([grams[hits], text.astype(np.uint64)]), axis=1)
                 found, n = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(found.view(np.int64), 0)), pa.array(np.append(n, 0)),
-                     pa.array(np.append(np.zeros(len(n), np.int64), part.num_rows))], ["gram", "n", "docs"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
     return count
 
 
@@ -100,8 +99,9 @@ def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
-def _candidates(seeds: Seeds, rare: np.ndarray, words, grams: np.ndarray) -> np.ndarray:
-    """Rows of (text, item, first word of the supposed copy)."""
+def _candidates(seeds: Seeds, documents: np.ndarray, words, grams: np.ndarray) -> np.ndarray:
+    """Rows of (text, item, first word of the supposed copy), rarest seeds first.
+    ``documents`` is how many documents hold each seed."""
     hits, text = _inside(words, seeds.size, seeds.hits(grams))
     low = np.searchsorted(seeds.grams, grams[hits], side="left")
     count = np.searchsorted(seeds.grams, grams[hits], side="right") - low
@@ -109,7 +109,7 @@ def _candidates(seeds: Seeds, rare: np.ndarray, words, grams: np.ndarray) -> np.
     hits, text = np.repeat(hits, count), np.repeat(text, count)
     item, begin = seeds.item[entry], hits - seeds.at[entry]
     order = np.lexsort((begin, item, text))
-    text, item, begin, hits, single = text[order], item[order], begin[order], hits[order], rare[entry][order]
+    text, item, begin, documents = text[order], item[order], begin[order], documents[entry][order]
     length = np.array([len(w) for w in seeds.item_words])[item] if len(item) else item
     # Hits whose supposed copies start close to each other are one place.
     new = np.ones(len(text), dtype=bool)
@@ -117,8 +117,7 @@ def _candidates(seeds: Seeds, rare: np.ndarray, words, grams: np.ndarray) -> np.
     first = np.flatnonzero(new)
     if not len(first):
         return np.empty((0, 3), dtype=np.int64)
-    several = np.maximum.reduceat(hits, first) > np.minimum.reduceat(hits, first)
-    keep = several | np.maximum.reduceat(single, first)
+    rarest = np.minimum.reduceat(documents, first)
     # A window reaches half an item to both sides of its place. Repeated lines
     # make longer chains of hits, which get one window per half item as well.
     chain = np.cumsum(new) - 1
@@ -126,28 +125,34 @@ def _candidates(seeds: Seeds, rare: np.ndarray, words, grams: np.ndarray) -> np.
     cut = new.copy()
     cut[1:] |= cell[1:] != cell[:-1]
     middle = np.unique(np.concatenate([at + np.diff(np.append(at, len(text))) // 2 for at in (first, np.flatnonzero(cut))]))
-    middle = middle[keep[chain[middle]]]
+    middle = middle[np.argsort(rarest[chain[middle]], kind="stable")]
     return np.stack([text[middle], item[middle], begin[middle]], axis=1)
 
 
-def _score(seeds: Seeds, rare: np.ndarray, least: float) -> Callable:
+def _score(seeds: Seeds, documents: np.ndarray, least: float) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"))
-                places = _candidates(seeds, rare, words, ngram_hashes(words.hashes, seeds.size))
+                places = _candidates(seeds, documents, words, ngram_hashes(words.hashes, seeds.size))
                 scores = np.zeros(len(places))
                 for item in np.unique(places[:, 1]):
                     own = np.flatnonzero(places[:, 1] == item)
                     target = seeds.item_words[item]
-                    for rows in np.array_split(own, len(own) // 1000 + 1):
+                    perfect = np.zeros(part.num_rows, dtype=bool)
+                    for rows in np.split(own, range(TRIED, len(own), TRIED)):
+                        rows = rows[~perfect[places[rows, 0]]]
                         span = np.arange(-(len(target) // 2) - 2, len(target) + len(target) // 2 + 3)
                         at = places[rows, 2][:, None] + span
                         text = places[rows, 0]
                         outside = (at < words.first[text][:, None]) | (at >= words.first[text + 1][:, None])
                         window = words.hashes[np.clip(at, 0, len(words.hashes) - 1)]
+                        # A copy scores at most the share of words it can have kept.
+                        kept = (np.isin(window, target) & ~outside).sum(axis=1) >= least * len(target)
+                        rows, window, outside = rows[kept], window[kept], outside[kept]
                         # Words outside the text match nothing.
                         scores[rows] = align(target, np.where(outside, ~target[0], window))
+                        perfect[places[rows[scores[rows] == 1], 0]] = True
                 found = scores >= least
                 places, scores = places[found], scores[found]
                 order = np.lexsort((-scores, places[:, 1], places[:, 0]))
@@ -184,13 +189,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         seeds = Seeds.of([r.text for r in rows], size)
         if not len(seeds.grams):
             continue
-        counts = (texts.select("text").mapInArrow(_document_counts(seeds), "gram long, n long, docs long")
-                  .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).toPandas())
-        often = counts.loc[counts["n"] * RARE_ONE_IN > counts["docs"].sum(), "gram"].to_numpy(dtype=np.int64)
-        rare = ~np.isin(seeds.grams, often.view(np.uint64))
+        counts = (texts.select("text").mapInArrow(_document_counts(seeds), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
+        counts = counts.set_index(counts["gram"].to_numpy(dtype=np.int64).view(np.uint64))["n"]
+        documents = counts.reindex(seeds.grams, fill_value=0).to_numpy(dtype=np.int64)
         names = docs.sparkSession.createDataFrame(
             [(i, r.item_id) for i, r in enumerate(rows)], f"item long, item_id {item_type}")
-        found.append(texts.mapInArrow(_score(seeds, rare, least),
+        found.append(texts.mapInArrow(_score(seeds, documents, least),
                                       f"id {id_type}, item long, score double, first_word long")
                      .join(F.broadcast(names), "item").select("id", "item_id", "score", "first_word"))
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_col, "item_id": item_col})
