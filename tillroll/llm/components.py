@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.staging import stage
+from tillroll.operators.heavy_keys import join_heavy
 
 
 def _summary(edges: DataFrame):
@@ -29,7 +30,9 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("label").alias("node"), F.col("node").alias("label")))
         least = both.groupBy("node").agg(F.least(F.min("label"), F.first("node")).alias("least"))
-        larger = (both.where("label > node").join(least, "node")
+        # Each link from its smaller end. The centre of a large group has many.
+        outward = edges.select(F.col("label").alias("node"), F.col("node").alias("label"))
+        larger = (join_heavy(outward, least, ["node"])
                   .select(F.col("label").alias("node"), F.col("least").alias("label")))
         lowest = larger.groupBy("node").agg(F.min("label").alias("least"))
         smaller = (larger.join(lowest, "node").where("label != least")

@@ -19,6 +19,7 @@ every link between two groups is still found. Equal sets are one point.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -28,13 +29,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.staging import stage
+from tillroll.llm.membership import keep_wanted, maybe_in, membership
+from tillroll.llm.staging import scratch, stage
 from tillroll.llm.words import mix, shingle_sets, slices, split_words
+from tillroll.operators.heavy_keys import join_heavy
 
-#: Counters of the frequency sketch that puts rare shingles first.
-SKETCH_BITS = 16
-#: Bits of the filter that says which texts are wanted.
-WANTED_BITS = 20
+#: Counters of the frequency sketch that puts rare shingles first, as a power
+#: of two: 4 MB. With fewer, common shingles of a large table look like rare ones.
+SKETCH_BITS = 20
+#: Counters that are added up together.
+BLOCK = 1 << 12
 
 #: From a column of texts to one sorted set of 64-bit numbers per text.
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
@@ -49,25 +53,41 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_shingles(sets_of: SetsOf) -> Callable:
+    """Blocks of counters over all texts of a task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = sets_of(part.column("text"))
                 total += np.bincount(_slots(np.concatenate(sets)), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+        yield _as_rows({number: block for number, block in enumerate(total.reshape(-1, BLOCK)) if block.any()})
     return count
 
 
+def _as_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(blocks.keys(), pa.int32()),
+                                       pa.array([block.tobytes() for block in blocks.values()], pa.binary())],
+                                      ["block", "counts"])
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = defaultdict(int)
+    for batch in batches:
+        for number, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+            total[number] = total[number] + np.frombuffer(counts, dtype=np.int64)
+    yield _as_rows(total)
+
+
 def _frequency_sketch(texts: DataFrame, sets_of: SetsOf) -> np.ndarray:
     """How many documents' shingles fall on each of a fixed number of counters
     (over all texts). It only decides an order, so shared counters are harmless."""
-    rows = (texts.select("text").mapInArrow(_count_shingles(sets_of), "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
-    sketch[rows["slot"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
-    return sketch
+    kind = "block int, counts binary"
+    rows = (texts.select("text").mapInArrow(_count_shingles(sets_of), kind).repartition("block")
+            .mapInArrow(_add_blocks, kind).collect())
+    sketch = np.zeros(((1 << SKETCH_BITS) // BLOCK, BLOCK), dtype=np.uint32)
+    for row in rows:
+        sketch[row["block"]] = np.minimum(np.frombuffer(row["counts"], dtype=np.int64), np.iinfo(np.uint32).max)
+    return sketch.reshape(-1)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -103,8 +123,8 @@ def _whole_sets(sets_of: SetsOf, wanted: np.ndarray) -> Callable:
     """The sets of the texts that pass the filter ``wanted``."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("example").to_numpy() & (len(wanted) - 1)
-            for part in slices(batch.filter(pa.array(wanted[keys])), "text"):
+            passed = maybe_in(wanted, batch.column("example").to_numpy())
+            for part in slices(batch.filter(pa.array(passed)), "text"):
                 sets = sets_of(part.column("text"))
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -129,44 +149,43 @@ class _Measure:
     The first shingles of both sets already rule out most pairs: of two sets,
     the one whose first shingles end earlier in the common order lacks none of
     the other's up to there, so those it doesn't share are missing for good.
-    For the rest, a filter of fixed size goes with the tasks that read the
-    texts, so about only the texts in question leave them."""
+    For the rest, a filter goes with the tasks that read the texts, so about
+    only the texts in question leave them."""
 
     def __init__(self, texts: DataFrame, points: DataFrame, sets_of: SetsOf, percent: int):
         self.texts, self.points, self.sets_of, self.percent = texts, points, sets_of, percent
 
     def _possible(self, pairs: DataFrame) -> DataFrame:
         """Pairs whose first shingles allow the threshold, with their examples."""
-        ends = [self.points.select(F.col("set_id").alias(side), F.struct("n_shingles", "firsts", "example").alias(f"{side}_"))
+        points = keep_wanted(self.points, "set_id", membership(pairs.select(F.explode(F.array("a", "b")))))
+        ends = [points.select(F.col("set_id").alias(side), F.struct("n_shingles", "firsts", "example").alias(f"{side}_"))
                 for side in ("a", "b")]
         shared = F.size(F.array_intersect("a_.firsts", "b_.firsts"))
         n, m = F.col("a_.n_shingles"), F.col("b_.n_shingles")
         most = F.greatest(n - F.size("a_.firsts"), m - F.size("b_.firsts")) + shared
-        return pairs.distinct().join(ends[0], "a").join(ends[1], "b").where(
+        return pairs.join(ends[0], "a").join(ends[1], "b").where(
             most >= F.ceil((n + m) * self.percent / (100 + self.percent) - F.lit(1e-9))).select(
                 "a", "b", F.col("a_.example").alias("a_example"), F.col("b_.example").alias("b_example"))
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, distance, linked)`` of each pair ``(a, b)`` of set ids that
         may be linked."""
-        pairs = stage(self._possible(pairs), "pairs")
-        examples = pairs.select(F.explode(F.array("a_example", "b_example")).alias("example"))
-        slots = (examples.select(F.xxhash64("example.id", "example.text_key").bitwiseAND((1 << WANTED_BITS) - 1)
-                                 .alias("slot")).distinct().toPandas())
-        passes = np.zeros(1 << WANTED_BITS, dtype=bool)
-        passes[slots["slot"].to_numpy(dtype=np.int64)] = True
-        sets = stage(self.texts.select(F.xxhash64("id", "text_key").alias("example"), "text")
-                     .mapInArrow(_whole_sets(self.sets_of, passes), "set_id long, shingles array<long>"), "sets")
-        shared = F.size(F.array_intersect("left", "right"))
-        both = F.size("left") + F.size("right")
-        # A text that passes by chance may repeat a set, hence the last step.
-        return stage(pairs.select("a", "b")
-                     .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-                     .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-                     .select("a", "b", shared.alias("shared"), both.alias("both"))
-                     .select("a", "b", (1 - F.col("shared") / (F.col("both") - F.col("shared"))).alias("distance"),
-                             (F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * self.percent)
-                             .alias("linked")).distinct(), "distances")
+        with scratch(pairs.sparkSession, "measure") as folder:
+            pairs = stage(self._possible(stage(pairs.distinct(), "named", folder)), "pairs", folder)
+            examples = pairs.select(F.explode(F.array("a_example", "b_example")).alias("example"))
+            wanted = membership(examples.select(F.xxhash64("example.id", "example.text_key")))
+            sets = stage(self.texts.select(F.xxhash64("id", "text_key").alias("example"), "text")
+                         .mapInArrow(_whole_sets(self.sets_of, wanted), "set_id long, shingles array<long>"), "sets", folder)
+            shared = F.size(F.array_intersect("left", "right"))
+            both = F.size("left") + F.size("right")
+            # A text that passes by chance may repeat a set, hence the last step.
+            return stage(pairs.select("a", "b")
+                         .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+                         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
+                         .select("a", "b", shared.alias("shared"), both.alias("both"))
+                         .select("a", "b", (1 - F.col("shared") / (F.col("both") - F.col("shared"))).alias("distance"),
+                                 (F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * self.percent)
+                                 .alias("linked")).distinct(), "distances")
 
 
 def _regions(points: DataFrame) -> DataFrame:
@@ -259,11 +278,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         measured = measure(pairs)
         links = links.unionByName(measured.where("linked").select("a", "b"))
     labels = components(links, "a", "b").select(F.col("node").alias("set_id"), "label")
-    grouped = (described.select("id", "n_shingles", "set_id").join(labels, "set_id", "left")
-               .withColumn("label", F.coalesce("label", "set_id")))
-    smallest = grouped.where("label IS NOT NULL").groupBy("label").agg(F.min("id").alias("smallest"))
-    return grouped.join(smallest, "label", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
+    # Names are found per set and then given to its documents, of which a set
+    # can have any number.
+    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("smallest"))
+    grouped = stage(sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")), "grouped")
+    names = grouped.groupBy("label").agg(F.min("smallest").alias("name"))
+    named = stage(join_heavy(grouped.select("set_id", "label"), names, ["label"]).select("set_id", "name"), "named")
+    return join_heavy(described.select("id", "n_shingles", "set_id"), named, ["set_id"], "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("name"))
+        .alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
