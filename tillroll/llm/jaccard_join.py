@@ -201,7 +201,7 @@ def _regions(points: DataFrame) -> DataFrame:
 
 
 def _split_again(regions: DataFrame, measured: DataFrame, labels: DataFrame,
-                 percent: int, region_size: int) -> tuple[DataFrame, DataFrame]:
+                 percent: int, region_size: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """What the pivots left open: pairs to measure, and regions to split again.
 
     ``regions`` has members with their pivot. Members outside the pivot's group
@@ -221,7 +221,7 @@ def _split_again(regions: DataFrame, measured: DataFrame, labels: DataFrame,
                     .where("n_outside > 0"))
     members = stage(members.where(F.col("set_id") != F.col("pivot_id")).join(open_regions, "region")
                     .select("region", "set_id", "n", "at", "label", "outside", "distance", "n_outside", "next"),
-                    "regions")
+                    "regions", folder)
     small = members.where(F.col("n_outside") <= region_size)
     other = small.select("region", *[F.col(c).alias(f"{c}_") for c in
                                      ("set_id", "n", "at", "label", "outside", "distance")])
@@ -266,17 +266,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     described = stage(texts.mapInArrow(
         _describe_sets(sets_of, percent, sketch),
         f"id {id_type}, text_key long, n_shingles long, set_id long, firsts array<long>"), "described")
-    points = stage(described.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
-                   .agg(F.min(F.struct("id", "text_key")).alias("example"), F.first("firsts").alias("firsts")),
-                   "points")
-    measure = _Measure(texts, points, sets_of, percent)
-    regions = stage(_regions(points), "regions")
-    measured = measure(_pivot_pairs(regions, percent))
-    links = measured.where("linked").select("a", "b")
-    while not regions.isEmpty():
-        pairs, regions = _split_again(regions, measured, components(links, "a", "b"), percent, region_size)
-        measured = measure(pairs)
-        links = links.unionByName(measured.where("linked").select("a", "b"))
+    with scratch(docs.sparkSession, "groups") as folder:
+        points = stage(described.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
+                       .agg(F.min(F.struct("id", "text_key")).alias("example"), F.first("firsts").alias("firsts")),
+                       "points", folder)
+        measure = _Measure(texts, points, sets_of, percent)
+        regions = stage(_regions(points), "regions", folder)
+        measured = measure(_pivot_pairs(regions, percent))
+        links = measured.where("linked").select("a", "b")
+        while not regions.isEmpty():
+            pairs, regions = _split_again(regions, measured, components(links, "a", "b"), percent, region_size,
+                                          folder)
+            measured = measure(pairs)
+            links = links.unionByName(measured.where("linked").select("a", "b"))
     labels = components(links, "a", "b").select(F.col("node").alias("set_id"), "label")
     # Names are found per set and then given to its documents, of which a set
     # can have any number.
