@@ -2,30 +2,45 @@
 
 Each stage takes the documents that its predecessor kept and returns documents;
 the last adds the shard and the place in it. Every stage's result is written
-to the shared work folder and read again.
+to the shared work folder and read again; the one before it is then removed.
+
+Documents may lack an id, a text, a language or a source, and rows may repeat.
+An empty table passes through all stages.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, hilbert_shards, jaccard_join, language, mixing
-from tillroll.llm.staging import stage
+from tillroll.llm.staging import new_folder, remove, stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told. The model learns from the
-    labelled documents themselves."""
-    found = language.identify(docs.select(F.struct("*").alias("row"), "text"),
-                              language.train(docs), id_col="row")
+    labelled documents themselves; without any labels all documents stay."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), model, id_col="row")
     return found.where("accepted").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document as ``row`` with a ``key`` of its own: ids can be missing or
-    repeated. Written once, so that every read sees the same keys."""
-    return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    """Each document as ``row`` with a ``key`` of its own, as ids can be missing
+    or repeated: its id, then its place in the files that it is read from. Keys
+    sort by id, missing ones last. Documents from elsewhere are written first."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs = stage(docs, "documents")
+        place = docs.metadataColumn("_metadata")
+    return docs.select(F.struct("*").alias("row"), F.struct(
+        F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("line")).alias("key"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +48,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     smallest id, or any if none has an id."""
     keyed = _keyed(docs)
     groups = jaccard_join.near_duplicate_groups(keyed.select("key", "row.text"), id_col="key")
-    kept = (groups.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id")
-            .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))["key"].alias("key")))
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    # The group is named after its smallest key.
+    copies = stage(groups.where("key != component_id").select("key"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +58,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     keyed = _keyed(docs)
     leaks = decontaminate.find_leaks(keyed.select("key", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"),
                                      id_col="key")
-    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
+    return keyed.join(stage(leaks.select("key").distinct(), "leaks"), "key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +67,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Eight shards along language, source and length."""
-    return hilbert_shards.shard_by_curve(docs, ["lang", "source", "n_chars"], 8).select("row.*", "shard", "slot")
+    """Eight shards along language, source and length. The new columns ``shard``
+    and ``slot`` get an underscore at the end while the documents have such a column."""
+    names = []
+    for name in ("shard", "slot"):
+        while name in docs.columns:
+            name += "_"
+        names.append(name)
+    found = hilbert_shards.shard_by_curve(docs, ["lang", "source", "n_chars"], 8)
+    return found.select("row.*", F.col("shard").alias(names[0]), F.col("slot").alias(names[1]))
 
 
 STAGES = [
@@ -67,7 +89,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, function in STAGES:
-        docs = stage(function(spark, docs, folder), name.replace(" ", "-"))
+        own = new_folder(spark, name.replace(" ", "-"))
+        docs = stage(function(spark, docs, folder), "documents", own)
+        if before:
+            remove(spark, before)
+        before = own
     return docs
