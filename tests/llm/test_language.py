@@ -32,3 +32,13 @@ def test_languages(spark):
     none = language.train(docs.limit(0))
     assert {r.lang_pred for r in language.identify(docs, none).collect()} == {"und"}
     assert language.identify(docs.limit(0), model).collect() == []
+
+
+def test_condition_equals_the_predictions(spark):
+    rows = [(i, ["der und mit Haus", "the and with house", "12 34", None, ""][i % 5] * (i % 3 + 1), "de" if i % 5 == 0 else "en")
+            if i % 5 != 3 else (i, None, None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    want = {row["doc_id"] for row in language.identify(docs, model).where("accepted").collect()}
+    assert want and {row["doc_id"] for row in docs.where(language.is_known(model)).collect()} == want
+    assert docs.limit(0).where(language.is_known(model)).count() == 0

@@ -185,6 +185,12 @@ def _predict(model: LanguageModel) -> Callable:
     return predict
 
 
+def _inputs(text_col: str) -> tuple[Column, Column]:
+    """What a prediction reads: the text, and whether it has any letter."""
+    return (_padded(F.coalesce(text_col, F.lit(""))),
+            F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, lang_pred, score, accepted)`` for each row of ``docs``.
 
@@ -193,13 +199,26 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     and for texts below the model's threshold. Repeated rows are each
     predicted; other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), _padded(F.coalesce(text_col, F.lit(""))).alias("text"),
-                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    text, letters = _inputs(text_col)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), letters.alias("letters"))
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(_predict(model), f"id {id_type}, lang_pred string, score double, accepted boolean"
                             ).withColumnRenamed("id", id_col)
 
 
+def is_known(model: LanguageModel, text_col: str = "text") -> Column:
+    """Whether ``identify`` would accept a row's language, as a condition. Only
+    the text goes to Python; the other columns stay where they are."""
+    predict = _predict(model)
+
+    @F.arrow_udf("boolean")
+    def accepted(text: pa.Array, letters: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text, letters], ["text", "letters"])
+        return pa.concat_arrays([pa.array([], pa.bool_()), *[found.column("accepted") for found in predict([batch])]])
+
+    return accepted(*_inputs(text_col))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of the documents that training never sees."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
