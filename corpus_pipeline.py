@@ -22,10 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents whose language can't be told. The model learns from the
     labelled documents themselves; without any labels all documents stay."""
     model = language.train(docs)
-    if not model.languages:
-        return docs
-    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), model, id_col="row")
-    return found.where("accepted").select("row.*")
+    return docs.where(language.is_known(model)) if model.languages else docs
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
