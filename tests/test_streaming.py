@@ -73,17 +73,17 @@ def test_upsert_survives_restarts_and_replays(spark, export, tmp_path):
     landing, tables, ckpt = (str(tmp_path / n) for n in ("landing", "tables", "ckpt"))
     _land(slices[:2], landing)
     jobs.upsert_order_lines(_stream(spark, landing, "order_details"), tables, ckpt,
-                            buckets=8).awaitTermination()
-    _same(jobs.order_lines_table(spark, tables, 8).read(),
+                            most_parts=2).awaitTermination()
+    _same(jobs.order_lines_table(spark, tables).read(),
           cleaning.latest_lines(raw.order_details.where(
               F.col("ingested_at") <= slices[1].agg(F.max("ingested_at")).first()[0])))
     _land(slices[2:], landing)
     jobs.upsert_order_lines(_stream(spark, landing, "order_details"), tables, ckpt,
-                            buckets=8).awaitTermination()
+                            most_parts=2).awaitTermination()
     _drop_last_commit(ckpt)
     jobs.upsert_order_lines(_stream(spark, landing, "order_details"), tables, ckpt,
-                            buckets=8).awaitTermination()
-    result = jobs.order_lines_table(spark, tables, 8).read()
+                            most_parts=2).awaitTermination()
+    result = jobs.order_lines_table(spark, tables).read()
     _same(result, cleaning.latest_lines(raw.order_details))
     assert result.groupBy("order_id", "product_id").count().where("count > 1").count() == 0
 
@@ -102,7 +102,7 @@ def test_daily_revenue_matches_the_fact(spark, export, tmp_path):
                            _stream(spark, lines_landing, "order_details"),
                            cleaning.clean_customers(raw.store_customers),
                            cleaning.clean_products(raw.products),
-                           tables, ckpt, buckets=8).awaitTermination()
+                           tables, ckpt, most_parts=2).awaitTermination()
 
     run()
     _land(_slices(raw.store_orders, 3)[1:], orders_landing)
@@ -114,7 +114,7 @@ def test_daily_revenue_matches_the_fact(spark, export, tmp_path):
         F.countDistinct("order_id").alias("orders_count"),
         F.count(F.lit(1)).alias("lines_count"),
         F.sum("net_revenue").cast("double").alias("revenue"))
-    _same(jobs.DailyRevenueState(spark, tables, 8).daily(), expected)
+    _same(jobs.DailyRevenueState(spark, tables).daily(), expected)
 
 
 def test_arrival_lateness_matches_batch(spark, odd, tmp_path):

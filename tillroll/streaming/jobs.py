@@ -8,7 +8,7 @@ micro-batch that was running, and every table update below is idempotent, so
 a replayed batch neither loses nor repeats rows.
 
 * ``upsert_order_lines``: the latest version of every order line, merged
-  micro-batch by micro-batch into a bucketed table.
+  micro-batch by micro-batch into a table that grows by what arrives.
 * ``daily_revenue``: net revenue, lines and orders per order day, kept
   current while orders and lines arrive in any order. The state is three
   tables (orders, latest lines, one summary row per order); a batch
@@ -44,17 +44,17 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool,
 
 
 # Latest version of each order line ------------------------------------------
-def order_lines_table(spark: SparkSession, location: str, buckets: int = 64) -> LatestTable:
+def order_lines_table(spark: SparkSession, location: str, most_parts: int = 16) -> LatestTable:
     """The target of ``upsert_order_lines``: one row per (order_id, product_id)."""
     return LatestTable(spark, f"{location}/order_lines", ORDER_DETAILS,
                        ["order_id", "product_id"], cleaning.line_version_order(),
-                       buckets=buckets)
+                       most_parts=most_parts)
 
 
 def upsert_order_lines(lines: DataFrame, location: str, checkpoint: str,
-                       buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                       most_parts: int = 16, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of raw order lines into the latest-version table."""
-    table = order_lines_table(lines.sparkSession, location, buckets)
+    table = order_lines_table(lines.sparkSession, location, most_parts)
     table.create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -81,15 +81,15 @@ SUMMARY_SCHEMA = T.StructType([
 class DailyRevenueState:
     """The tables behind ``daily_revenue`` under one location."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, location: str, most_parts: int = 16):
         self.spark = spark
         order_schema = T.StructType([STORE_ORDERS[c] for c in ORDER_STATE_COLUMNS])
         self.orders = LatestTable(spark, f"{location}/orders", order_schema, ["order_id"],
-                                  [F.col("ingested_at").desc()], buckets=buckets)
-        self.lines = order_lines_table(spark, location, buckets)
-        # Keyed by day first, so the days a batch touches read few buckets.
+                                  [F.col("ingested_at").desc()], most_parts=most_parts)
+        self.lines = order_lines_table(spark, location, most_parts)
+        # Keyed by day first, so the days a batch touches read few files.
         self.summary = LatestTable(spark, f"{location}/order_summary", SUMMARY_SCHEMA,
-                                   ["order_date", "order_id"], [], buckets=buckets,
+                                   ["order_date", "order_id"], [], most_parts=most_parts,
                                    incoming_wins=True)
         self.daily_path = f"{location}/daily_revenue"
 
@@ -147,11 +147,11 @@ def _envelope(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_revenue(orders: DataFrame, lines: DataFrame, customers: DataFrame,
-                  products: DataFrame, location: str, checkpoint: str, buckets: int = 64,
+                  products: DataFrame, location: str, checkpoint: str, most_parts: int = 16,
                   available_now: bool = True) -> StreamingQuery:
     """Keep net revenue per order day current from streams of raw orders and
     lines. ``customers`` and ``products`` are the cleaned tables (static)."""
-    state = DailyRevenueState(orders.sparkSession, location, buckets)
+    state = DailyRevenueState(orders.sparkSession, location, most_parts)
     state.create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:

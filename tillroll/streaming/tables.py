@@ -1,23 +1,24 @@
 """Parquet tables that streaming jobs merge micro-batches into.
 
-A ``LatestTable`` keeps exactly one row per key: the latest version by a
-version ordering. Rows are spread over ``buckets`` hash partitions of the
-first key column (``key_bucket=N`` folders), so a micro-batch reads and
-rewrites only the buckets its keys fall into:
-
-1. the incoming rows get their bucket;
-2. the current rows of the touched buckets are read (the bucket list is at
-   most ``buckets`` rows, so the broadcast semi-join that prunes the scan to
-   those folders is bounded);
-3. current and incoming rows are reduced to the latest version per key;
-4. the result is written with a dynamic partition overwrite: tasks write to
-   a staging folder, and the touched bucket folders are swapped in only when
-   all tasks are done, so reading the buckets being replaced is safe.
-
-The merge is idempotent: merging the same batch twice leaves the same table.
-A micro-batch that is run again after a failure therefore neither loses nor
+A ``LatestTable`` shows one row per key: the latest by a version ordering. A
+merge only adds: the micro-batch is written to a folder of its own, a *part*,
+and a record then names the parts that make up the table. Readers follow the
+newest record and reduce the parts to the latest row per key. So a merge writes
+as much as its batch holds, and a job that stops at any point leaves the table
+as it was.
+
+When there are many parts, a merge also rewrites the newest ones as one. It takes
+in an older part only if the newer ones together hold as many rows. So a row is
+rewritten only when the part it lies in at least doubles: some 20 times while a
+table grows to a million batches.
+
+The merge is idempotent: merging the same batch twice leaves the same rows. A
+micro-batch that is run again after a failure therefore neither loses nor
 repeats rows, which is what gives the streaming jobs exactly-once results on
 top of the stream checkpoint.
+
+Folders that no record names any more stay. Remove them with a lifecycle rule of
+the storage.
 """
 
 from __future__ import annotations
@@ -25,86 +26,93 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.keys import latest_per_key
 
-BUCKET = "key_bucket"
-_INCOMING = "__incoming"
+_MERGE = "__merge"
+_RECORD = "number long, parts array<struct<folder: string, rows: long>>"
 
 
 class LatestTable:
     """One row per key, the latest by ``version`` (columns, latest first)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType,
-                 keys: Sequence[str], version: Sequence[Column], buckets: int = 64,
+                 keys: Sequence[str], version: Sequence[Column], most_parts: int = 16,
                  incoming_wins: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
-        self.version = list(version)
-        self.buckets = buckets
         # With ``incoming_wins`` a merged row always replaces the stored one
         # (a recomputed summary); otherwise the version ordering decides.
-        self.incoming_wins = incoming_wins
+        self.order = ([F.col(_MERGE).desc()] if incoming_wins else []) + list(version)
+        # More parts than this are rewritten as fewer.
+        self.most_parts = most_parts
 
     def create(self) -> None:
-        """Write the empty table once; an existing table is left alone."""
-        empty = self.spark.createDataFrame([], self.schema).withColumn(
-            BUCKET, F.lit(0))
-        empty.write.mode("ignore").partitionBy(BUCKET).parquet(self.path)
-
-    def bucket_of(self, column: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+        """Start an empty table; an existing one is left alone."""
+        self.spark.createDataFrame([], _RECORD).write.mode("ignore").parquet(f"{self.path}/records")
+
+    def _current(self) -> tuple[int, list[Row]]:
+        """The number of the last merge and the table's parts, oldest first."""
+        last = (self.spark.read.schema(_RECORD).parquet(f"{self.path}/records")
+                .orderBy(F.desc("number")).first())
+        return (last.number, last.parts) if last else (0, [])
+
+    def _rows(self, parts: list[Row]) -> DataFrame:
+        """All versions in ``parts``, with the number of the merge that brought them."""
+        schema = StructType([*self.schema.fields, StructField(_MERGE, LongType())])
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[part.folder for part in parts])
+
+    def _write(self, rows: DataFrame) -> Row:
+        """Write a part in key order, so that a scan for a range of keys skips files."""
+        folder = f"{self.path}/part-{uuid.uuid4().hex}"
+        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(folder)
+        part = Row(folder=folder, rows=0)
+        return Row(folder=folder, rows=self._rows([part]).count())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order)
 
     def read(self) -> DataFrame:
-        """The stored rows, without the bucket column."""
-        return self._stored().drop(BUCKET)
-
-    def _stored(self) -> DataFrame:
-        schema = StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.path)
+        """The latest row of each key. Later merges don't change it."""
+        return self._latest(self._rows(self._current()[1])).drop(_MERGE)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Stored rows whose first key is in ``keys`` (one column, that key),
-        reading only the buckets those keys fall into."""
+        """Latest rows whose first key is in ``keys`` (one column, that key).
+        Files outside the range of these keys are not read."""
         first = self.keys[0]
-        wanted = keys.select(first).distinct().withColumn(BUCKET, self.bucket_of(first))
-        touched = wanted.select(BUCKET).distinct()
-        return (self._stored()
-                .join(F.broadcast(touched), BUCKET, "left_semi")
-                .join(wanted, [BUCKET, first], "left_semi")
-                .drop(BUCKET))
+        wanted = keys.select(first).distinct()
+        least, greatest = wanted.agg(F.min(first), F.max(first)).first()
+        rows = self._rows(self._current()[1]).where(F.col(first).between(F.lit(least), F.lit(greatest)))
+        return self._latest(rows.join(wanted, first, "left_semi")).select(*self.schema.names)
 
     def merge(self, incoming: DataFrame) -> None:
-        """Merge ``incoming`` (the table's columns) into the stored rows."""
-        columns = [f.name for f in self.schema.fields]
-        new = (incoming.select(*columns)
-               .withColumn(BUCKET, self.bucket_of(self.keys[0]))
-               .withColumn(_INCOMING, F.lit(1)))
-        touched = new.select(BUCKET).distinct()
-        current = (self._stored()
-                   .join(F.broadcast(touched), BUCKET, "left_semi")
-                   .select(*columns, BUCKET)
-                   .withColumn(_INCOMING, F.lit(0)))
-        order = ([F.col(_INCOMING).desc()] if self.incoming_wins else []) + self.version
-        # The bucket is a function of the first key, so grouping by it as
-        # well changes nothing; shuffling on it alone puts each bucket in
-        # one task, which then writes that bucket's folder as one file. The
-        # shuffle has one partition per bucket, so the touched buckets are
-        # written by parallel tasks (a count left to adaptive execution would
-        # be coalesced on small batches into one task writing every folder).
-        merged = latest_per_key(current.unionByName(new), [BUCKET] + self.keys, order,
-                                partition_keys=[BUCKET],
-                                num_partitions=self.buckets).drop(_INCOMING)
-        # A dynamic partition overwrite writes every task's output to a
-        # staging folder and swaps in the touched buckets only after all
-        # tasks finished reading them, so the merge can read what it replaces.
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        """Add the rows of ``incoming`` (the table's columns)."""
+        number, parts = self._current()
+        added = self._write(incoming.select(*self.schema.names, F.lit(number + 1).cast("long").alias(_MERGE)))
+        if not added.rows:
+            return
+        parts = [*parts, added]
+        if len(parts) > self.most_parts:
+            parts = self._compacted(parts)
+        # One row is one file: it is there or it isn't.
+        (self.spark.createDataFrame([(number + 1, parts)], _RECORD).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/records"))
+
+    def _compacted(self, parts: list[Row]) -> list[Row]:
+        """Rewrite as one all parts from the oldest that is no larger than the
+        later ones together. Those left are each larger than all later ones, so
+        there are few."""
+        for i, part in enumerate(parts[:-1]):
+            if part.rows <= sum(later.rows for later in parts[i + 1:]):
+                return [*parts[:i], self._write(self._latest(self._rows(parts[i:])))]
+        return parts
 
 
 def _versions(spark: SparkSession, path: str) -> DataFrame:
