@@ -124,3 +124,22 @@ def test_late_and_changed_customers_and_products(spark, small, tmp_path):
         _same(fact, _expected(spark, folder, cutoff))
         sizes.append(fact.count())
     assert sizes[0] < sizes[1] and sizes[3] < sizes[2]
+
+
+def test_a_run_stopped_after_any_write_leaves_the_fact_as_it_was(spark, small, tmp_path, monkeypatch):
+    job = IncrementalFact(spark, small, str(tmp_path / "warehouse"))
+    first, second = arrival_cutoffs(job.raw, 3)[:2]
+    before = job.refresh(first)
+    write = job._write_months
+
+    def stop_after_writing(*args):
+        write(*args)
+        raise RuntimeError("stopped between the new months and the record")
+
+    monkeypatch.setattr(job, "_write_months", stop_after_writing)
+    with pytest.raises(RuntimeError):
+        job.refresh(second)
+    monkeypatch.undo()
+    _same(job.fact(), _expected(spark, small, first))
+    _same(job.refresh(second), _expected(spark, small, second))
+    _same(before, _expected(spark, small, first))
