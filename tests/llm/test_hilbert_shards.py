@@ -32,4 +32,20 @@ def test_shards(spark):
     # A narrow filter on the second column touches few shards' stretches.
     touched = sum(any(100 <= x < 110 for _, x in own) for own in slots.values())
     assert touched < 7
+    # Each shard covers few of the 35 combinations of language and a fifth of the lengths.
+    areas = {}
+    for r in found:
+        areas.setdefault(r.shard, set()).add((r.row.lang, r.row.length // 200))
+    assert max(map(len, areas.values())) <= 12
     assert shard_by_curve(docs.limit(0), ["lang", "length"], 7).collect() == []
+
+
+def test_texts_with_a_long_common_prefix_get_ranges_of_their_own(spark):
+    rows = [(i, f"common_crawl_{i % 10}" if i % 11 else "books" if i % 2 else None) for i in range(2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    places = {}
+    for r in shard_by_curve(docs, ["source"], 8).collect():
+        places.setdefault(r.row.source, set()).add(r.shard)
+    assert len(places) == 12 and all(len(own) <= 2 for own in places.values())
+    same = spark.createDataFrame([(i, "one") for i in range(20)], docs.schema)
+    assert shard_by_curve(same, ["source"], 4).count() == 20

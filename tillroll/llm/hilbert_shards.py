@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import scratch, stage
+
 #: Bits of all dimensions together: the grid has at most 2**15 points.
 GRID_BITS = 15
 #: Rows of one grid point that are ranked together.
@@ -67,24 +69,45 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return _once(_once(gray, lambda g: _once(flip(g), lambda f: F.transform(g, lambda x: x.bitwiseXOR(f)))), interleave)
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values: text by its first seven bytes."""
-    if df.schema[name].dataType.typeName() in ("string", "binary"):
-        code = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(code, 16, 10).cast("long")
-    return F.col(name).cast("double")
+def _text_bounds(df: DataFrame, name: str, ranges: int) -> list:
+    """The last value of each range but the highest, where ``ranges`` ranges of a
+    text column hold about equal row counts. Whole values are compared."""
+    with scratch(df.sparkSession, "values") as folder:
+        # Ids follow the order of the values; written, they stay as they are.
+        counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        values = stage(counts.orderBy("value").withColumn("id", F.monotonically_increasing_id())
+                       .withColumn("task", F.shiftright("id", 33)), "values", folder)
+        # One row per task of the sort.
+        tasks = values.groupBy("task").agg(F.sum("n").alias("rows"))
+        before = F.sum("rows").over(Window.orderBy("task")) - F.col("rows")
+        tasks = tasks.select("task", before.alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+        own = F.sum("n").over(Window.partitionBy("task").orderBy("id")) - F.col("n")
+        found = (values.withColumn("own", own).join(F.broadcast(tasks), "task")
+                 .groupBy(F.expr(f"(before + own) * {ranges} div total").alias("range"))
+                 .agg(F.max("value").alias("last")).orderBy("range").collect())
+    return [row["last"] for row in found[:-1]]
 
 
 def _grid(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
     """The range number of each column; nulls are in the first range."""
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = [_number(df, c) for c in columns]
-    bounds = df.agg(*[F.percentile_approx(x, cuts, 10_000).alias(f"b{i}") for i, x in enumerate(numbers)]).first()
-    cells = []
-    for number, found in zip(numbers, bounds):
-        lower = F.array(*[F.lit(b) for b in sorted(set(found or [0]))])
-        cells.append(F.coalesce(F.size(F.filter(lower, lambda b, x=number: b < x)), F.lit(0)))
-    return cells
+    ranges = 1 << bits
+    texts = [c for c in columns if df.schema[c].dataType.typeName() in ("string", "binary")]
+    numbers = [c for c in columns if c not in texts]
+    bounds = {c: _text_bounds(df, c, ranges) for c in texts}
+    if numbers:
+        cuts = [i / ranges for i in range(1, ranges)]
+        found = df.agg(*[F.percentile_approx(F.col(c).cast("double"), cuts, 10_000) for c in numbers]).first()
+        bounds |= {c: sorted(set(own or [])) for c, own in zip(numbers, found)}
+
+    def cell(name: str) -> Column:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        if not bounds[name]:
+            return F.lit(0)
+        lower = F.array(*[F.lit(b) for b in bounds[name]])
+        # The function takes one argument: a second one would be the place in the array.
+        return F.when(value.isNull(), 0).otherwise(F.size(F.filter(lower, lambda b: b < value)))
+
+    return [cell(name) for name in columns]
 
 
 def shard_by_curve(df: DataFrame, columns: list[str], shards: int, id_col: str = "doc_id") -> DataFrame:
