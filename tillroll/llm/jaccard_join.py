@@ -42,6 +42,8 @@ BLOCK = 1 << 12
 
 #: From a column of texts to one sorted set of 64-bit numbers per text.
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
+#: From the size of a set to the partitions that it takes part in, an array.
+PartitionsOf = Callable[[Column], Column]
 
 
 def word_shingles(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -188,11 +190,14 @@ class _Measure:
                                  .alias("linked")).distinct(), "distances")
 
 
-def _regions(points: DataFrame) -> DataFrame:
+def _regions(points: DataFrame, partitions_of: PartitionsOf | None) -> DataFrame:
     """One row per region and member, for regions of at least two, with the
     region's pivot: the member with the fewest unusual shingles."""
     members = points.select("set_id", F.col("n_shingles").alias("n"),
                             F.posexplode("firsts").alias("at", "region"))
+    if partitions_of:
+        members = (members.withColumn("partition", F.explode(partitions_of(F.col("n"))))
+                   .withColumn("region", F.xxhash64("region", "partition")).drop("partition"))
     order = Window.partitionBy("region").orderBy("at", "set_id")
     first = F.first(F.struct("set_id", "n", "at")).over(order)
     return (members.withColumn("pivot", first)
@@ -246,7 +251,7 @@ def _pivot_pairs(regions: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           size: int = 5, percent: int = 80, region_size: int = 5000,
-                          sets_of: SetsOf | None = None) -> DataFrame:
+                          sets_of: SetsOf | None = None, partitions_of: PartitionsOf | None = None) -> DataFrame:
     """Group documents whose shingle sets are near, directly or through others.
 
     Returns one row per row of ``docs``: the id, ``n_shingles`` (distinct
@@ -256,7 +261,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null or wordless text has none and stays alone. Rows that repeat an id are
     each grouped by their own text; a null id joins a group but never names it.
     Other columns of ``docs`` are not read. ``sets_of`` compares other sets
-    than word shingles.
+    than word shingles. With ``partitions_of``, only sets that share a partition
+    meet, so it must bring all sets together whose sizes allow a link.
     """
     sets_of = sets_of or partial(word_shingles, size=size)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -271,7 +277,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        .agg(F.min(F.struct("id", "text_key")).alias("example"), F.first("firsts").alias("firsts")),
                        "points", folder)
         measure = _Measure(texts, points, sets_of, percent)
-        regions = stage(_regions(points), "regions", folder)
+        regions = stage(_regions(points, partitions_of), "regions", folder)
         measured = measure(_pivot_pairs(regions, percent))
         links = measured.where("linked").select("a", "b")
         while not regions.isEmpty():

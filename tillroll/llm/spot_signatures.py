@@ -10,11 +10,13 @@ them.
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.jaccard_join import near_duplicate_groups
 from tillroll.llm.words import LETTERS_AND_DIGITS, mix, ngram_hashes, slices, split_words
@@ -104,9 +106,31 @@ def fingerprint(df: DataFrame, text_col: str = "text", others: list[str] | None
     return df.mapInArrow(_fingerprint(text_col, others), ", ".join([*kept, *added]))
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 60) -> DataFrame:
+def length_partitions(length: Column, percent: int) -> Column:
+    """The partitions that a set of ``length`` signatures takes part in.
+
+    Each partition spans lengths up to 100 / ``percent`` times its shortest. A
+    set belongs to the partition of its own length, and is sent to the one below
+    if a set there is long enough to reach ``percent`` per cent likeness with it.
+    So any two sets that can be alike meet in the partition of the shorter one."""
+    span = math.log(max(100 / percent, 1.01))
+
+    def partition(n: Column) -> Column:
+        return F.floor(F.log(n.cast("double")) / span)
+
+    return F.sequence(partition(F.ceil(length * percent / 100 - F.lit(1e-9))), partition(length))
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Groups of documents whose signature sets have at least ``percent`` per
-    cent Jaccard likeness, directly or through others: the id,
-    the set's length (``n_shingles``) and the smallest id of the group
-    (``component_id``). Set lengths rule out most pairs before any comparison."""
-    return near_duplicate_groups(docs, id_col, text_col, percent=percent, sets_of=signature_sets)
+    cent Jaccard likeness, directly or through others: the id, the set's length
+    (``n_signatures``) and the smallest id of the group (``component_id``).
+
+    Sets are partitioned by length. Inside a partition only sets that share one
+    of their rarest signatures are compared, and only while their lengths and the
+    signatures left allow the likeness. Null and wordless texts have no signature
+    and stay alone. Rows that repeat an id are each grouped by their own text.
+    """
+    return near_duplicate_groups(docs, id_col, text_col, percent=percent, sets_of=signature_sets,
+                                 partitions_of=lambda n: length_partitions(n, percent)
+                                 ).withColumnRenamed("n_shingles", "n_signatures")
