@@ -11,6 +11,7 @@ partition; a crowded point is cut into parts of bounded size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,9 +22,9 @@ from tillroll.llm.staging import scratch, stage
 #: Bits of all dimensions together: the grid has at most 2**15 points.
 GRID_BITS = 15
 #: Rows of one grid point that are ranked together.
-PART_ROWS = 100_000
+PART_ROWS = 25_000
 #: Neighbours on the curve that are written side by side.
-FILE_ROWS = 250_000
+FILE_ROWS = 100_000
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,32 +116,38 @@ def shard_by_curve(df: DataFrame, columns: list[str], shards: int, id_col: str =
 
     Returns ``(row, shard, slot)``: ``row`` is the input row as a struct, so
     its columns may have any names. Shard sizes differ by at most one row and
-    slots have no gaps. Rows at the same grid point are ordered by ``id_col``;
-    repeated rows each get a slot. Null values count as smallest. The result is
-    laid out for writing: rows of one stretch of a shard share a partition, in order.
+    slots have no gaps. Rows at the same grid point are ordered by ``id_col``,
+    then by a hash of their values; repeated rows each get a slot. Null values
+    count as smallest. The result is laid out for writing: neighbours on the
+    curve share a partition, in order. The partition at the border of two shards
+    can hold rows of both, so write with ``partitionBy("shard")`` for separate files.
     """
     if not 0 < len(columns) <= GRID_BITS:
         raise ValueError(f"give 1 to {GRID_BITS} columns")
     bits = min(8, GRID_BITS // len(columns))
-    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
-                     F.array(*_grid(df, columns, bits)).alias("point"))
+    # Maps have no order and can't be hashed.
+    hashed = [F.col(f.name) for f in df.schema if not re.search("map<|variant", f.dataType.simpleString())]
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(*hashed).alias("tie"),
+                     F.xxhash64(id_col, *columns).alias("spread"), F.array(*_grid(df, columns, bits)).alias("point"))
     # At most one row per grid point, so the curve is worked out for points and not for rows.
     points = rows.groupBy("point").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).withColumn(
         "curve", hilbert_index([F.element_at("point", i + 1) for i in range(len(columns))], bits))
     rows = (rows.join(F.broadcast(points), "point")
-            .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts", "point"))
+            .withColumn("part", F.pmod("spread", "parts")).drop("parts", "point", "spread"))
     # One row per part: few enough for one window, which gives each part its first rank.
     every = Window.orderBy("curve", "part")
     counts = rows.groupBy("curve", "part").agg(F.count("*").alias("n"))
     starts = counts.select("curve", "part", (F.sum("n").over(every) - F.col("n")).alias("start"),
                            F.sum("n").over(Window.partitionBy()).alias("total"))
-    within = Window.partitionBy("curve", "part").orderBy("id")
-    ranked = (rows.join(starts, ["curve", "part"])
-              .withColumn("rank", F.col("start") + F.row_number().over(within) - 1)
-              .withColumn("shard", F.expr(f"int(rank * {shards} div total)"))
-              .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}")))
-    stretch = F.floor(F.col("slot") / FILE_ROWS)
-    return (ranked.repartition("shard", stretch).sortWithinPartitions("shard", "slot")
+    starts = starts.withColumn("near", F.expr(f"start * {shards} div total")).withColumn(
+        "stretch", F.expr(f"(start - near * total div {shards}) div {FILE_ROWS}"))
+    # Whole rows are shuffled once, to where they will be written. A part lies
+    # in one stretch, so it can be ranked there.
+    within = Window.partitionBy("near", "stretch", "curve", "part").orderBy("id", "tie")
+    return (rows.join(F.broadcast(starts), ["curve", "part"]).repartition("near", "stretch")
+            .withColumn("rank", F.col("start") + F.row_number().over(within) - 1)
+            .withColumn("shard", F.expr(f"int(rank * {shards} div total)"))
+            .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
             .select("row", "shard", "slot"))
 
 
