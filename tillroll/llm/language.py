@@ -68,7 +68,7 @@ def _subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The subwords of each text and their shares, for training, in small types."""
     for batch in batches:
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text", 1 << 20):
             found = list(_subwords(part.column("text")))
             buckets, shares = [], []
             for row in range(part.num_rows):
@@ -159,7 +159,7 @@ def _predict(model: LanguageModel) -> Callable:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 total = np.zeros((part.num_rows, len(model.languages)))
                 n = np.zeros(part.num_rows)
                 for buckets, at in _subwords(part.column("text")):
