@@ -53,7 +53,7 @@ def test_sets_that_can_be_alike_share_a_partition(spark, percent):
     assert max(map(len, own.values())) <= 3
     for longer in own:
         assert all(own[longer] & own[n] for n in range(-(-longer * percent // 100), longer))
-    assert not own[100] & own[399]
+    assert not own[10] & own[399]
 
 
 def test_groups_equal_all_pairs(spark):

@@ -30,6 +30,9 @@ al como con de del el en es la las lo los no para por que se su un una y
 """.split()
 #: Content words in a signature.
 CHAIN = 2
+#: Steps of the allowed length ratio in a partition. About one set in so many
+#: is sent to a second partition.
+STEPS = 4
 
 _ANCHORS = np.unique(split_words(pa.array([" ".join(COMMON_WORDS)])).hashes)
 
@@ -80,7 +83,7 @@ def _encode(signatures: np.ndarray) -> str:
 def _fingerprint(text_col: str, others: list[str]) -> Callable:
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col, 8 << 20):
+            for part in slices(batch, text_col, 1 << 20):
                 own = signature_sets(part.column(text_col))
                 added = {f"{text_col}_fingerprint": pa.array(map(_encode, own), pa.string())}
                 for other in others:
@@ -109,11 +112,12 @@ def fingerprint(df: DataFrame, text_col: str = "text", others: list[str] | None
 def length_partitions(length: Column, percent: int) -> Column:
     """The partitions that a set of ``length`` signatures takes part in.
 
-    Each partition spans lengths up to 100 / ``percent`` times its shortest. A
-    set belongs to the partition of its own length, and is sent to the one below
-    if a set there is long enough to reach ``percent`` per cent likeness with it.
+    Two alike sets differ in length by a factor of at most 100 / ``percent``, and
+    a partition spans ``STEPS`` such factors. A set belongs to the partition of its
+    own length, and is sent to the one below if a set there is long enough to
+    reach ``percent`` per cent likeness with it.
     So any two sets that can be alike meet in the partition of the shorter one."""
-    span = math.log(max(100 / percent, 1.01))
+    span = STEPS * math.log(max(100 / percent, 1.01))
 
     def partition(n: Column) -> Column:
         return F.floor(F.log(n.cast("double")) / span)
