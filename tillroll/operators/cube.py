@@ -31,14 +31,17 @@ def cube_cells(fact: DataFrame) -> DataFrame:
     An order has one year and one customer, and a customer one country, so only
     the year and the category split a customer, and only the category an order.
     """
-    orders = (fact.select("order_id", "customer_id", *DIMENSIONS, "net_revenue", "quantity").repartition("order_id")
-              .groupBy("order_id", "customer_id", *DIMENSIONS)
-              .agg(money.money_sum(F.col("net_revenue")).alias("revenue"), F.sum("quantity").alias("quantity"))
-              .withColumn("orders", _first("order_id", by=("category_id",))))
+    in_order = Window.partitionBy("order_id").orderBy("category_id")
+    # The lines are marked in the order that one sort gives. Summing them up by
+    # order first would keep every order of a partition in memory.
+    place = F.row_number().over(in_order)
+    lines = (fact.select("order_id", "customer_id", *DIMENSIONS, "net_revenue", "quantity").repartition("order_id")
+             .withColumn("orders", F.when(place == 1, 1).otherwise(0))
+             .withColumn("orders_by_category", F.when(place == F.rank().over(in_order), 1).otherwise(0)))
     # A customer has at most one row per year and category, however many orders.
-    customers = orders.groupBy("customer_id", *DIMENSIONS).agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("orders").alias("orders"),
-        F.count("*").alias("orders_by_category"))
+    customers = lines.groupBy("customer_id", *DIMENSIONS).agg(
+        money.money_sum(F.col("net_revenue")).alias("revenue"), F.sum("quantity").alias("quantity"),
+        F.sum("orders").alias("orders"), F.sum("orders_by_category").alias("orders_by_category"))
     marked = (customers.withColumn("customers", _first("customer_id", by=("order_year", "category_id")))
               .withColumn("customers_by_year", _first("customer_id", "order_year", by=("category_id",)))
               .withColumn("customers_by_category", _first("customer_id", "category_id", by=("order_year",))))
