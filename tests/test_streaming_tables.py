@@ -89,3 +89,19 @@ def test_a_merge_stopped_midway_leaves_the_table_as_it_was(spark, tmp_path, monk
     for _ in range(2):
         table.merge(batch)
         assert _content(table.read()) == {**{i: i for i in range(5)}, **{i: 50 for i in range(5, 30)}}
+
+
+def test_wanted_rows_are_shuffled_once(spark, tmp_path):
+    table = _table(spark, tmp_path / "table")
+    for n in range(3):
+        table.merge(spark.createDataFrame([(day, 10 * n + day) for day in range(n, 6)], SCHEMA))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many keys
+    try:
+        found = table.rows_for(spark.createDataFrame([(0,), (1,), (5,), (9,)], "day long"))
+        assert _content(found) == {0: 0, 1: 11, 5: 25}
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The join brings the versions of a key together; nothing else moves them.
+    assert "REPARTITION" not in plan

@@ -125,7 +125,7 @@ class DailyRevenueState:
             money.money_sum(F.col("net_revenue")).alias("revenue")).persist()
         self.summary.merge(summaries)
         days = orders.select("order_date").distinct()
-        per_day = (self.summary.rows_for(days)
+        per_day = (self.summary.rows_for(days, spread=True)
                    .groupBy("order_date")
                    .agg(F.count(F.lit(1)).alias("orders_count"),
                         F.sum("lines_count").alias("lines_count"),

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.operators.keys import latest_per_key
+from tillroll.operators.keys import first_per_key, latest_per_key
 
 _MERGE = "__merge"
 _RECORD = "number long, parts array<struct<folder: string, rows: long>>"
@@ -83,14 +83,21 @@ class LatestTable:
         """The latest row of each key. Later merges don't change it."""
         return self._latest(self._rows(self._current()[1])).drop(_MERGE)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
+    def rows_for(self, keys: DataFrame, spread: bool = False) -> DataFrame:
         """Latest rows whose first key is in ``keys`` (one column, that key).
-        Files outside the range of these keys are not read."""
+        Files outside the range of these keys are not read.
+
+        The versions stay where the search for their first key brought them, and
+        later joins on it need no shuffle either. ``spread`` shuffles them on the
+        whole key instead, for first keys with very many rows.
+        """
         first = self.keys[0]
         wanted = keys.select(first).distinct()
         least, greatest = wanted.agg(F.min(first), F.max(first)).first()
         rows = self._rows(self._current()[1]).where(F.col(first).between(F.lit(least), F.lit(greatest)))
-        return self._latest(rows.join(wanted, first, "left_semi")).select(*self.schema.names)
+        found = rows.join(wanted, first, "left_semi")
+        latest = self._latest(found) if spread else first_per_key(found, self.keys, self.order)
+        return latest.select(*self.schema.names)
 
     def merge(self, incoming: DataFrame) -> None:
         """Add the rows of ``incoming`` (the table's columns)."""
