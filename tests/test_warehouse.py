@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, customer, line, order, product, write_export
 from tillroll.operators.profiling import KeyViolationError
@@ -62,6 +63,43 @@ def test_fact_year_folders_hold_few_files(spark, small, tmp_path):
     assert len(files) <= tasks + len(years)
 
 
+def test_rows_of_a_customer_and_year_lie_together(spark, small, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        SalesWarehouse(spark, small, str(tmp_path)).build()
+    finally:
+        spark.conf.set(coalesce, before)
+    places = SalesWarehouse(spark, small, str(tmp_path)).fact().select(
+        "order_year", "customer_id", F.input_file_name().alias("file")).distinct()
+    assert places.select("file").distinct().count() > 8
+    assert places.count() == places.select("order_year", "customer_id").distinct().count()
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_a_customer_with_most_orders_is_cut_into_pieces(spark, tmp_path, monkeypatch, most):
+    """Made up for the test: one customer has 3000 orders in a year, some delivered
+    twice, and lines lack their order, customer, product or keys."""
+    monkeypatch.setattr(warehouse, "MOST_SENT", most)
+    orders = [order(i, "A", "2020-01-01") for i in range(3000)] + [order(i, "A", "2020-01-01") for i in range(5)]
+    orders += [order(5000, "B", "2020-05-01"), order(5001, "nobody", "2021-05-01"), order(5002, None, "2021-05-01")]
+    undated = order(5003, "B", "2020-01-01")
+    orders.append((*undated[:3], None, *undated[4:]))
+    lines = [line(i, 1 + i % 3, "1.0000", 1) for i in range(3010)] + [
+        line(i, 1, "2.0000", 1) for i in range(5000, 5005)] + [line(None, 1, "1.0000", 1), line(5000, None, "1.0000", 1)]
+    folder = sales(spark, str(tmp_path / "export"), store_orders=orders, order_details=[*lines, *lines[:7]])
+    stored = SalesWarehouse(spark, folder, str(tmp_path / "warehouse"))
+    stored.build()
+    want = SalesWarehouse(spark, folder).fact()
+    assert want.count() == 2002
+    for name in TABLES:
+        got, want = stored.table(name), SalesWarehouse(spark, folder).plan(name)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
+    accounts = {row.table_name: row for row in stored.published.read("row_accounts").collect()}
+    assert (accounts["fact_sales"].unmatched_rows, accounts["fact_sales"].written_rows) == (len(lines) - 2002, 2002)
+
+
 def test_accounts_match_reference_sql(spark, export, tmp_path):
     assert_matches_sql(warehouse_refresh(spark, export, str(tmp_path)), export, warehouse.WAREHOUSE_REFRESH_SQL)
 
