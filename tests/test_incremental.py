@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import customer, line, order, product, ts, write_export
 from tillroll.plans import reports
 from tillroll.plans.incremental import IncrementalFact, arrival_cutoffs
 from tillroll.plans.warehouse import SalesWarehouse
@@ -143,3 +144,20 @@ def test_a_run_stopped_after_any_write_leaves_the_fact_as_it_was(spark, small, t
     _same(job.fact(), _expected(spark, small, first))
     _same(job.refresh(second), _expected(spark, small, second))
     _same(before, _expected(spark, small, first))
+
+
+def test_only_keys_of_corrected_lines_are_sent_to_the_merge(spark, tmp_path):
+    """Made up for the test: one line is corrected, another joins the same month."""
+    folder = write_export(
+        spark, str(tmp_path / "export"), store_customers=[customer("A")], products=[product(1, "Tea"), product(2, "Salt")],
+        store_orders=[order(1, "A", "2020-01-01"), order(2, "A", "2020-01-01")],
+        order_details=[line(1, 1, "10.0000", 1), line(2, 1, "10.0000", 1),
+                       line(1, 1, "10.0000", 4, ingested="2020-01-03T00:00:00"),
+                       line(1, 2, "1.0000", 1, ingested="2020-01-03T00:00:00")])
+    job = IncrementalFact(spark, folder, str(tmp_path / "fact"))
+    job.refresh(ts("2020-01-02T00:00:00"))
+    fact = job.refresh(ts("2020-01-04T00:00:00"))
+    assert {tuple(row) for row in fact.select("order_id", "product_id", "quantity").collect()} == {
+        (1, 1, 4), (1, 2, 1), (2, 1, 1)}
+    replaced = spark.read.parquet(f"{job.state}/replaced").select("order_id", "product_id")
+    assert [tuple(row) for row in replaced.collect()] == [(1, 1)]
