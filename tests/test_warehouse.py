@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, customer, line, order, product, write_export
+from tillroll.operators import fact
+from tillroll.operators.fact import arrange_fact, clean_all
 from tillroll.operators.profiling import KeyViolationError
 from tillroll.plans import reports, warehouse
 from tillroll.plans.warehouse import TABLES, SalesWarehouse, warehouse_refresh
+from tillroll.sources import RawTables
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -51,6 +54,22 @@ def test_written_tables_equal_their_plans(spark, export, tmp_path):
         assert want.exceptAll(got).count() == 0, name
 
 
+def test_fact_rows_are_put_together_in_one_sorted_pass(spark, small):
+    """A second sort would hold each line with its customer, and spill."""
+    found = arrange_fact(clean_all(RawTables(spark, small)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [last(") == 1
+
+
+def test_fact_keeps_its_rows_in_more_ranges_than_usual(spark, small, monkeypatch):
+    clean = clean_all(RawTables(spark, small))
+    monkeypatch.setattr(fact, "RANGE_ORDERS", 50)
+    found = arrange_fact(clean).where("known").select(*fact.FACT_COLUMNS)
+    assert found.rdd.getNumPartitions() > 8
+    want = fact.join_fact(clean)
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
 def test_fact_year_folders_hold_few_files(spark, small, tmp_path):
     """Each write task holds one range of (year, order, product), so a year
     folder gets files from the tasks whose range reaches it, not one file
