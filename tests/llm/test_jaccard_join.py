@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tillroll.llm import jaccard_join
 from tillroll.llm.jaccard_join import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, set_id string, label int"
@@ -59,3 +60,22 @@ def test_groups_equal_brute_force(spark, size, percent, region_size):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_copies_linked_through_each_other_are_not_all_compared(spark, monkeypatch):
+    """Made-up copies of one text with five edits each: two are linked only if
+    they have an edit at the same place, so no pivot is linked to all."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(60)]
+        for place in rng.sample(range(60), 5):
+            words[place] = f"edit{i}x{place}"
+        rows.append((i, " ".join(words), "clash", 1))
+    measured = []
+    measure = jaccard_join._Measure.__call__
+    monkeypatch.setattr(jaccard_join._Measure, "__call__", lambda self, pairs: (
+        measured.append(pairs.distinct().count()), measure(self, pairs))[1])
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), size=1, percent=73).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(rows, 1, 73)
+    assert sum(measured) < 40 * len(rows), measured

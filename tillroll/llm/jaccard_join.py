@@ -9,7 +9,9 @@ few. Inside each region
 1. the most typical document is the pivot, and every other is measured
    against it;
 2. documents linked to the pivot are one group and are not compared further;
-3. of the rest, only pairs whose distances to the pivot differ by no more than
+3. where many are left, these are measured against a few more typical ones,
+   which joins most of them into groups;
+4. of the rest, only pairs whose distances to the pivot differ by no more than
    the threshold can be near (triangle inequality); they are measured directly,
    or, where a region still has many of them, after another pivot has split it.
 
@@ -39,6 +41,8 @@ from tillroll.operators.heavy_keys import join_heavy
 SKETCH_BITS = 20
 #: Counters that are added up together.
 BLOCK = 1 << 12
+#: Typical members that the rest of a crowded region is measured against first.
+PROBES = 16
 
 #: From a column of texts to one sorted set of 64-bit numbers per text.
 SetsOf = Callable[[pa.Array], list[np.ndarray]]
@@ -200,11 +204,39 @@ def _regions(points: DataFrame, partitions_of: PartitionsOf | None) -> DataFrame
                    .withColumn("region", F.xxhash64("region", "partition")).drop("partition"))
     order = Window.partitionBy("region").orderBy("at", "set_id")
     first = F.first(F.struct("set_id", "n", "at")).over(order)
-    return (members.withColumn("pivot", first)
+    return (members.withColumn("pivot", first).withColumn("place", F.row_number().over(order))
             .withColumn("alone", F.lag("set_id").over(order).isNull() & F.lead("set_id").over(order).isNull())
             .where(~F.col("alone")).drop("alone"))
 
 
+def _with_groups(regions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with the ``label`` of their group, and whether it is outside the pivot's."""
+    groups = labels.select(F.col("node").alias("set_id"), "label")
+    pivots = labels.select(F.col("node").alias("pivot_id"), F.col("label").alias("pivot_label"))
+    return (regions.withColumn("pivot_id", F.col("pivot.set_id"))
+            .join(groups, "set_id", "left").join(pivots, "pivot_id", "left")
+            .withColumn("label", F.coalesce("label", "set_id"))
+            .withColumn("outside", F.col("label") != F.coalesce("pivot_label", "pivot_id")))
+
+
+def _probe_pairs(regions: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs that bring together the groups of crowded regions.
+
+    Edited copies of one text are often linked through each other and not to the
+    pivot. Comparing all of them would take pairs by the square of their number.
+    So where more than ``PROBES`` members are outside the pivot's group, these are
+    first measured against as many typical members; most then are in one group."""
+    members = _with_groups(regions, labels)
+    crowded = members.where("outside").groupBy("region").agg(F.count(F.lit(1)).alias("n_outside")).where(
+        F.col("n_outside") > PROBES).select("region")
+    outside = members.where("outside").join(crowded, "region").select("region", "set_id", "n", "at", "label")
+    probes = members.where(F.col("place").between(2, PROBES + 1)).select(
+        "region", *[F.col(c).alias(f"{c}_") for c in ("set_id", "n", "at", "label")])
+    return outside.join(probes, "region").where(
+        (F.col("label") != F.col("label_")) & _may_link(percent, F.col("n"), F.col("at"), F.col("n_"), F.col("at_"))
+    ).select(F.least("set_id", "set_id_").alias("a"), F.greatest("set_id", "set_id_").alias("b")).distinct()
+
+
 def _split_again(regions: DataFrame, measured: DataFrame, labels: DataFrame,
                  percent: int, region_size: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """What the pivots left open: pairs to measure, and regions to split again.
@@ -212,14 +244,8 @@ def _split_again(regions: DataFrame, measured: DataFrame, labels: DataFrame,
     ``regions`` has members with their pivot. Members outside the pivot's group
     are compared with members of other groups inside the window; where more
     than ``region_size`` are outside, one of them becomes the next pivot."""
-    groups = labels.select(F.col("node").alias("set_id"), "label")
-    pivots = labels.select(F.col("node").alias("pivot_id"), F.col("label").alias("pivot_label"))
     known = measured.select(F.col("a").alias("pivot_id"), F.col("b").alias("set_id"), "distance")
-    members = (regions.withColumn("pivot_id", F.col("pivot.set_id"))
-               .join(groups, "set_id", "left").join(pivots, "pivot_id", "left")
-               .join(known, ["pivot_id", "set_id"], "left")
-               .withColumn("label", F.coalesce("label", "set_id"))
-               .withColumn("outside", F.col("label") != F.coalesce("pivot_label", "pivot_id")))
+    members = _with_groups(regions, labels).join(known, ["pivot_id", "set_id"], "left")
     open_regions = (members.groupBy("region").agg(F.sum(F.col("outside").cast("long")).alias("n_outside"),
                                                   F.min(F.when(F.col("outside"), F.struct("at", "set_id", "n", "label")))
                                                   .alias("next"))
@@ -280,12 +306,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         regions = stage(_regions(points, partitions_of), "regions", folder)
         measured = measure(_pivot_pairs(regions, percent))
         links = measured.where("linked").select("a", "b")
+        labels = components(links, "a", "b")
+        probes = stage(_probe_pairs(regions, labels, percent), "probes", folder)
+        if not probes.isEmpty():
+            links = links.unionByName(measure(probes).where("linked").select("a", "b"))
+            labels = components(links, "a", "b")
         while not regions.isEmpty():
-            pairs, regions = _split_again(regions, measured, components(links, "a", "b"), percent, region_size,
-                                          folder)
+            pairs, regions = _split_again(regions, measured, labels, percent, region_size, folder)
             measured = measure(pairs)
             links = links.unionByName(measured.where("linked").select("a", "b"))
-    labels = components(links, "a", "b").select(F.col("node").alias("set_id"), "label")
+            labels = components(links, "a", "b")
+    labels = labels.select(F.col("node").alias("set_id"), "label")
     # Names are found per set and then given to its documents, of which a set
     # can have any number.
     sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("smallest"))
